@@ -62,8 +62,8 @@ def mark_local_groups(
     order_cols = [F.col(start), F.col(end), *[F.col(o) if isinstance(o, str) else o for o in order]]
     w = Window.partitionBy(*keys, CHUNK).orderBy(*order_cols)
     if copies_of is not None:
-        rows = rows.withColumn("_copy", F.lag(copies_of).over(w) == F.col(copies_of))
-        rows = rows.where(F.col("_copy").isNull() | ~F.col("_copy")).drop("_copy")
+        rows = rows.withColumn("_copy", F.lag(copies_of).over(w).eqNullSafe(F.col(copies_of)))
+        rows = rows.where(~F.col("_copy")).drop("_copy")
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     rows = rows.withColumn(PREV_END, F.max(end).over(before))
     opens = F.col(PREV_END).isNull() | ((F.col(start) - F.col(PREV_END)) > F.lit(gap_us))

@@ -16,14 +16,19 @@ from eventloom.operators.sessions import session_cogroup
 from eventloom.sources.event_tables import ACTIVITY_FIELDS, activity_events
 
 GAP_US = 6 * 3_600_000_000  # 6-hour inactivity gap, inclusive
-ORDER = [F.col("ts_us"), F.col("event_id"), F.col("field")]
+
+
+def _order():
+    """Order of a user's rows: (ts, event_id), then props for rows equal in both."""
+    return [F.col("ts_us"), F.col("event_id"), F.col("field")]
+
 COLUMNS = ["user_id", "start_us", "end_us", "someField1", "someField2", "someField3"]
 
 
 def user_activity_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each user session with a 6-hour gap, the latest view, click and purchase payloads."""
     ev = activity_events(spark, data_dir)
-    s = session_cogroup(ev, ["user_id"], "ts_us", GAP_US, ACTIVITY_FIELDS, ORDER, id_col=None)
+    s = session_cogroup(ev, ["user_id"], "ts_us", GAP_US, ACTIVITY_FIELDS, _order(), id_col=None)
     return s.select(*COLUMNS)
 
 

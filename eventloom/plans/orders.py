@@ -15,7 +15,12 @@ from eventloom.operators.sessions import latest_per_source, session_cogroup, ses
 from eventloom.sources.event_tables import ORDER_FIELDS, order_events, order_source
 
 GAP_US = 60_000_000  # 60-second inactivity gap, inclusive
-ORDER = [F.col("ts_us"), F.col("seq")]  # "latest" means largest (ts, seq)
+
+
+def _order():
+    """Order of events within a key: "latest" means the largest (ts, seq)."""
+    return [F.col("ts_us"), F.col("seq")]
+
 SESSION_COLUMNS = ["key", "session_start", "session_end", "correlationId", "someField1", "someField2", "someField3"]
 COUNTS = {"created": "created", "shipped": "shipped", "invoiced": "invoiced"}
 
@@ -30,14 +35,14 @@ def source_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def all_source_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions over the union of all three sources, with per-source event counts."""
     s = session_cogroup(
-        order_events(spark, data_dir), ["key"], "ts_us", GAP_US, {}, ORDER, id_col=None, counts=COUNTS, copies_of="seq"
+        order_events(spark, data_dir), ["key"], "ts_us", GAP_US, {}, _order(), id_col=None, counts=COUNTS, copies_of="seq"
     )
     return with_session_times(s).select("key", "session_start", "session_end", "created", "shipped", "invoiced")
 
 
 def _order_sessions_with_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     s = session_cogroup(
-        order_events(spark, data_dir), ["key"], "ts_us", GAP_US, ORDER_FIELDS, ORDER, counts=COUNTS, copies_of="seq"
+        order_events(spark, data_dir), ["key"], "ts_us", GAP_US, ORDER_FIELDS, _order(), counts=COUNTS, copies_of="seq"
     )
     return with_session_times(s)
 
@@ -74,7 +79,7 @@ def latest_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     Copies need no removal here: the fold takes a maximum, which repeats ignore.
     """
     ev = order_events(spark, data_dir)
-    out = latest_per_source(ev, ["key"], ORDER_FIELDS, ORDER, last_time=("last_us", F.col("ts_us")))
+    out = latest_per_source(ev, ["key"], ORDER_FIELDS, _order(), last_time=("last_us", F.col("ts_us")))
     return out.select(
         "key", "correlationId", "someField1", "someField2", "someField3",
         F.timestamp_micros("last_us").alias("last_ts"),
