@@ -29,6 +29,10 @@ from pyspark.sql import functions as F
 BUCKET = "_band_bucket"
 
 
+def _interval(us: int) -> Column:
+    return F.expr(f"make_dt_interval(0, 0, 0, {us / 1_000_000:.6f})")
+
+
 def _bucket(t: Column, bucket_us: int) -> Column:
     return F.floor(t / F.lit(bucket_us)).cast("bigint")
 
@@ -43,6 +47,7 @@ def interval_join(
     bucket_us: int | None = None,
     left_copies_of: str | None = None,
     right_copies_of: str | None = None,
+    time_bounds: tuple[str, str, int, int] | None = None,
 ) -> DataFrame:
     """Inner join of ``left`` and ``right`` on ``keys`` within ``within_us`` of each other's time.
 
@@ -51,6 +56,11 @@ def interval_join(
     ``*_copies_of`` (a column identifying an event), identical exported copies
     on that side count once; they are removed after the join's own partitioning,
     so de-duplication costs no extra shuffle.
+
+    ``time_bounds = (left_ts, right_ts, before_us, after_us)`` adds the implied
+    range ``right_ts BETWEEN left_ts - before AND left_ts + after`` on
+    watermarked TIMESTAMP columns. It changes no result; on streams it is what
+    lets Spark release join state once the watermark passes.
     """
     lkeys = [lk for lk, _ in keys]
     rkeys = [rk for _, rk in keys]
@@ -68,8 +78,12 @@ def interval_join(
         right = right.repartition(*rkeys).dropDuplicates([*rkeys, right_copies_of])
     cond = [F.col(lk) == F.col(rk) for lk, rk in zip(lkeys, rkeys)]
     band = F.abs(F.col(right_time) - F.col(left_time)) <= F.lit(within_us)
+    extra = []
+    if time_bounds is not None:
+        lts, rts, before, after = time_bounds
+        extra.append(F.col(rts).between(F.col(lts) - _interval(before), F.col(lts) + _interval(after)))
     on = cond[0]
-    for c in [*cond[1:], band]:
+    for c in [*cond[1:], band, *extra]:
         on = on & c
     out = left.join(right, on=on, how="inner")
     if bucket_us is not None:
