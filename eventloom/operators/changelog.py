@@ -26,6 +26,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventloom.session import materialize
 from eventloom.operators.intervals import (
     CARRY_END,
     CHUNK,
@@ -80,7 +81,7 @@ def session_changelog(
         F.max(ts_us).alias("_le"),
         *[F.max(f"_run_{name}").alias(f"_st_{name}") for name, _, _ in values],
     )
-    local = assign_groups(local, keys, gap_us)
+    local = assign_groups(materialize(local), keys, gap_us)
     before = Window.partitionBy(*keys, GROUP).orderBy("_ls").rowsBetween(Window.unboundedPreceding, -1)
     for name, _, _ in values:
         local = local.withColumn(f"_in_{name}", F.max(f"_st_{name}").over(before))

@@ -29,6 +29,8 @@ from typing import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventloom.session import materialize
+
 CHUNK = "_chunk"
 LOCAL = "_local_start"
 PREV_END = "_prev_end"
@@ -151,7 +153,9 @@ def link_and_aggregate(
         F.count(F.lit(1)).alias("_n"),
         *[a.partial for a in aggs],
     )
-    grouped = assign_groups(local, keys, gap_us)
+    # Local groups feed both the chunk summary and the join back to it; one
+    # materialisation keeps the events from being scanned and shuffled twice.
+    grouped = assign_groups(materialize(local), keys, gap_us)
     out = grouped.groupBy(*keys, GROUP).agg(
         F.max("_le").alias("group_end"),
         F.sum("_n").alias("parts"),

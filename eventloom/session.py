@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on. Time zone UTC makes day boundaries and epoch
 # conversions of zone-less timestamps mean UTC; AQE re-plans joins and coalesces
@@ -62,3 +62,14 @@ def work_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the working root for one run of one job."""
     return os.path.join(work_root(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    Used where one intermediate result feeds two branches of a plan that Spark
+    would otherwise compute twice. A reliable checkpoint survives lost
+    executors, unlike a local one.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
