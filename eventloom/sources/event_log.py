@@ -140,6 +140,15 @@ def quarantined(decoded: DataFrame) -> DataFrame:
     )
 
 
+def drop_unusable(decoded: DataFrame) -> DataFrame:
+    """Keep records that can be correlated: decoded, with a key and a non-null payload.
+
+    Joins could not match a record without key or payload, and sessions must
+    not form for a null key (Spark would group all null keys together).
+    """
+    return decoded.where(F.col("reason").isNull() & ~F.col("payload_null") & F.col("key").isNotNull())
+
+
 def usable(decoded: DataFrame, topics: Mapping[str, tuple[str, str]] = ORDER_TOPICS) -> DataFrame:
     """Correlatable events: decoded records with a key and a non-null payload, tagged by source.
 
@@ -150,6 +159,6 @@ def usable(decoded: DataFrame, topics: Mapping[str, tuple[str, str]] = ORDER_TOP
     for topic, (src, _) in topics.items():
         cond = F.col("topic") == F.lit(topic)
         tag = F.when(cond, F.lit(src)) if tag is None else tag.when(cond, F.lit(src))
-    return decoded.where(
-        F.col("reason").isNull() & ~F.col("payload_null") & F.col("key").isNotNull()
-    ).select(tag.alias("source"), "topic", "partition", "offset", "ts", "key", "correlationId", "field")
+    return drop_unusable(decoded).select(
+        tag.alias("source"), "topic", "partition", "offset", "ts", "key", "correlationId", "field"
+    )
