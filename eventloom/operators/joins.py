@@ -7,10 +7,12 @@ rows give ``m x n`` output rows.
 Joining on the key alone would compare every pair of a key's rows in one task:
 with a hot key that is one task doing a third of the work. With ``bucket_us``
 set (at least ``within``), time is cut into buckets and the join key becomes
-``(key, bucket)``: each right row is copied into its own bucket and both
-neighbours, each left row probes only its own bucket, so every matching pair is
-found exactly once, and a hot key's rows spread over as many partitions as it
-has buckets. Leave ``bucket_us`` unset when one side's key is unique (e.g. a
+``(key, bucket)``: each right row goes to its own bucket and to a neighbouring
+bucket when it lies within ``within`` of that edge; each left row probes only
+its own bucket. Every matching pair is found exactly once, and a hot key's rows
+spread over as many partitions as it has buckets. With buckets of twice the
+band, a right row is sent twice on average (three times with buckets of one
+band width), at the price of about two candidate pairs per match. Leave ``bucket_us`` unset when one side's key is unique (e.g. a
 primary key): then the plain equi-join is already balanced and AQE's skew-join
 handling splits any oversized partition.
 
@@ -37,6 +39,20 @@ def _bucket(t: Column, bucket_us: int) -> Column:
     return F.floor(t / F.lit(bucket_us)).cast("bigint")
 
 
+def _reachable_buckets(t: Column, bucket_us: int, within_us: int) -> Column:
+    """Buckets holding a time within ``within_us`` of ``t``: its own, plus a neighbour when ``t`` is near that edge."""
+    b = _bucket(t, bucket_us)
+    offset = t - b * F.lit(bucket_us)
+    return F.filter(
+        F.array(
+            F.when(offset < F.lit(within_us), b - 1),
+            b,
+            F.when(offset + F.lit(within_us) >= F.lit(bucket_us), b + 1),
+        ),
+        lambda x: x.isNotNull(),
+    )
+
+
 def interval_join(
     left: DataFrame,
     right: DataFrame,
@@ -68,8 +84,7 @@ def interval_join(
         if bucket_us < within_us:
             raise ValueError("bucket_us must be at least within_us")
         left = left.withColumn(BUCKET, _bucket(F.col(left_time), bucket_us))
-        rb = _bucket(F.col(right_time), bucket_us)
-        right = right.withColumn("_r" + BUCKET, F.explode(F.array(rb - 1, rb, rb + 1)))
+        right = right.withColumn("_r" + BUCKET, F.explode(_reachable_buckets(F.col(right_time), bucket_us, within_us)))
         lkeys = lkeys + [BUCKET]
         rkeys = rkeys + ["_r" + BUCKET]
     if left_copies_of is not None:

@@ -140,9 +140,9 @@ def correlate_by_join(spark: SparkSession, data_dir: str, out_dir: str | None =
     # The pair stage feeds both the trace and the invoice join; checkpointing it
     # (to the shared checkpoint folder) computes it once and cuts its lineage.
     pairs = interval_join(side("created", "a"), side("shipped", "b"), [("a_key", "b_key")], "a_us", "b_us",
-                          GAP_US, GAP_US)
+                          GAP_US, 2 * GAP_US)
     pairs = pairs.withColumn("pair_us", F.greatest("a_us", "b_us")).checkpoint()
-    triples = interval_join(pairs, side("invoiced", "c"), [("a_key", "c_key")], "pair_us", "c_us", GAP_US, GAP_US)
+    triples = interval_join(pairs, side("invoiced", "c"), [("a_key", "c_key")], "pair_us", "c_us", GAP_US, 2 * GAP_US)
     results = triples.select(
         F.col("a_key").alias("key"),
         F.col("a_partition").alias("created_partition"), F.col("a_offset").alias("created_offset"),

@@ -19,6 +19,8 @@ from eventloom.sources.event_tables import activity_events, order_source, read_t
 WITHIN_US = 60_000_000  # 60-second band, both ends inclusive
 DAY_US = MICROS_PER_DAY  # 24-hour band of user activity chains
 SHIP_WINDOW_US = 60 * MICROS_PER_DAY  # 60-day band of ship dates around the order date
+BUCKET_US = 2 * WITHIN_US  # time buckets of the join key: twice the band (see operators.joins)
+DAY_BUCKET_US = 2 * DAY_US
 
 PAIR_COLUMNS = ["key", "created_seq", "shipped_seq", "correlationId", "someField1", "someField2", "ts"]
 MATCH_COLUMNS = [
@@ -42,7 +44,7 @@ def _side(spark: SparkSession, data_dir: str, source: str, p: str) -> DataFrame:
 def _order_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     a = _side(spark, data_dir, "created", "a")
     b = _side(spark, data_dir, "shipped", "b")
-    return interval_join(a, b, [("a_key", "b_key")], "a_us", "b_us", WITHIN_US, WITHIN_US, "a_seq", "b_seq")
+    return interval_join(a, b, [("a_key", "b_key")], "a_us", "b_us", WITHIN_US, BUCKET_US, "a_seq", "b_seq")
 
 
 def order_shipment_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +65,7 @@ def shipment_invoice_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each shipment paired with every invoice of its key within 60 s either way."""
     b = _side(spark, data_dir, "shipped", "b")
     c = _side(spark, data_dir, "invoiced", "c")
-    p = interval_join(b, c, [("b_key", "c_key")], "b_us", "c_us", WITHIN_US, WITHIN_US, "b_seq", "c_seq")
+    p = interval_join(b, c, [("b_key", "c_key")], "b_us", "c_us", WITHIN_US, BUCKET_US, "b_seq", "c_seq")
     return p.select(
         F.col("b_key").alias("key"),
         F.col("b_seq").alias("shipped_seq"),
@@ -80,7 +82,7 @@ def _order_chain(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
     b = _side(spark, data_dir, "shipped", "b")
     c = _side(spark, data_dir, "invoiced", "c")
     return chained_interval_join(
-        a, b, c, [("a_key", "b_key", "c_key")], ("a_us", "b_us", "c_us"), WITHIN_US, WITHIN_US,
+        a, b, c, [("a_key", "b_key", "c_key")], ("a_us", "b_us", "c_us"), WITHIN_US, BUCKET_US,
         ("a_seq", "b_seq", "c_seq"),
     )
 
@@ -140,7 +142,7 @@ def user_view_click_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's view paired with every click of the same user within 24 hours either way."""
     a = _activity_side(spark, data_dir, "view", "a")
     b = _activity_side(spark, data_dir, "click", "b")
-    p = interval_join(a, b, [("a_user", "b_user")], "a_us", "b_us", DAY_US, DAY_US)
+    p = interval_join(a, b, [("a_user", "b_user")], "a_us", "b_us", DAY_US, DAY_BUCKET_US)
     return p.select(
         F.col("a_user").alias("user_id"),
         F.col("a_id").alias("view_id"),
@@ -154,7 +156,7 @@ def user_view_click_purchase_chains(spark: SparkSession, data_dir: str) -> DataF
     a = _activity_side(spark, data_dir, "view", "a")
     b = _activity_side(spark, data_dir, "click", "b")
     c = _activity_side(spark, data_dir, "purchase", "c")
-    _, t = chained_interval_join(a, b, c, [("a_user", "b_user", "c_user")], ("a_us", "b_us", "c_us"), DAY_US, DAY_US)
+    _, t = chained_interval_join(a, b, c, [("a_user", "b_user", "c_user")], ("a_us", "b_us", "c_us"), DAY_US, DAY_BUCKET_US)
     return t.select(
         F.col("a_user").alias("user_id"),
         F.col("a_id").alias("created_id"),

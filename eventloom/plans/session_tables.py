@@ -100,14 +100,15 @@ def sessions_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = No
     they absorb) and returned.
     """
     out_dir = out_dir or fresh_dir(spark, "sessions-upsert")
-    stored = _partials(spark, data_dir).dropDuplicates().withColumn("_origin", F.lit(0))
+    stored = _partials(spark, data_dir).withColumn("_origin", F.lit(0))
     new = orders.order_sessions(spark, data_dir).select(
         "key", F.unix_micros("session_start").alias("start_us"), F.unix_micros("session_end").alias("end_us"),
         F.lit(None).cast("date").alias("load_day"), *VALUES, F.lit(1).alias("_origin"),
     )
     order = [F.col("start_us"), F.col("_origin"), F.col("load_day"), F.col("end_us")]
-    s = merge_sessions(stored.unionByName(new), ["key"], "start_us", "end_us", GAP_US, VALUES, order,
-                       drop_copies=False)
+    # Reloaded copies of stored rows are dropped inside the merge's own scan; a
+    # new row never equals a stored one (they differ in _origin).
+    s = merge_sessions(stored.unionByName(new), ["key"], "start_us", "end_us", GAP_US, VALUES, order)
     path = os.path.join(out_dir, "sessions")
     _stitched(s).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)

@@ -120,7 +120,8 @@ def brute_pairs(left, right, within):
 
 
 @pytest.mark.parametrize("seed", [6, 7])
-def test_bucketed_interval_joins_match_brute_force(spark, seed):
+@pytest.mark.parametrize("bucket", [GAP, 2 * GAP, 7 * GAP + 3])
+def test_bucketed_interval_joins_match_brute_force(spark, seed, bucket):
     rows = random_events(seed, 300)
     a = [r for r in rows if r[0] == "created"]
     b = [r for r in rows if r[0] == "shipped"]
@@ -131,7 +132,7 @@ def test_bucketed_interval_joins_match_brute_force(spark, seed):
             F.col("key").alias(f"{p}_key"), F.col("seq").alias(f"{p}_seq"), F.col("t").alias(f"{p}_t"))
 
     pairs, triples = chained_interval_join(side(a, "a"), side(b, "b"), side(c, "c"), [("a_key", "b_key", "c_key")],
-                                           ("a_t", "b_t", "c_t"), GAP, bucket_us=GAP)
+                                           ("a_t", "b_t", "c_t"), GAP, bucket_us=bucket)
     got = sorted((r.a_seq, r.b_seq) for r in pairs.collect())
     assert got == brute_pairs(a, b, GAP)
     want3 = sorted((x[2], y[2], z[2]) for x in a for y in b for z in c
