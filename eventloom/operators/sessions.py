@@ -1,6 +1,6 @@
 """Sessions over one or several event sources, and the fold of a key's events into one record.
 
-* ``cogroup_sources``: tag each source and union them, so one shuffle serves all
+* ``cogroup_streams``: tag each source and union them, so one shuffle serves all
   sources (PySpark's ``cogroup`` takes two inputs and runs Python).
 * ``session_cogroup``: one combined record per key and session; a session is a
   maximal run of events each at most ``gap`` after the previous one (inclusive),
@@ -29,7 +29,7 @@ from eventloom.operators.intervals import (
 )
 
 
-def cogroup_sources(frames: Mapping[str, DataFrame], source_col: str = "source") -> DataFrame:
+def cogroup_streams(frames: Mapping[str, DataFrame], source_col: str = "source") -> DataFrame:
     """Union differently shaped sources under a ``source`` tag (missing columns become null)."""
     out = None
     for name, df in frames.items():

@@ -19,7 +19,7 @@ from eventloom.operators.sessions import session_cogroup, with_session_times
 from eventloom.session import fresh_dir
 from eventloom.sources import event_log as log
 from eventloom.sources.event_tables import table_path
-from eventloom.sources.publish import publish_events, trace_stages, write_log
+from eventloom.sources.publish import publish_results, trace_stages
 
 GAP_US = 60_000_000  # session gap and join band, 60 s inclusive
 LATENESS_US = 24 * 3_600_000_000  # records more than 24 h behind their partition's stream time are late
@@ -167,8 +167,7 @@ def correlate_by_join(spark: SparkSession, data_dir: str, out_dir: str | None =
               "someField3": "someField3"}
     trace = trace_stages({"middle": middle, "final": results}, ["key", *ids], record)
     trace.write.mode("errorifexists").parquet(os.path.join(out_dir, "trace"))
-    published = publish_events(results, log.RESULT_TOPIC, "key", "ts", record)
-    write_log(published, os.path.join(out_dir, "published"))
+    publish_results(results, os.path.join(out_dir, "published"), log.RESULT_TOPIC)
     return results.select(*JOIN_RESULT_COLUMNS)
 
 

@@ -17,7 +17,7 @@ from eventloom.plans import matches
 from eventloom.session import fresh_dir
 from eventloom.sources import event_log as log
 from eventloom.sources.event_tables import dedupe_seq, read_table
-from eventloom.sources.publish import LOG_COLUMNS, publish_events, write_log
+from eventloom.sources.publish import LOG_COLUMNS, publish_events, publish_results, write_log
 
 LOG_PARTITIONS = 4  # partitions of a published topic; a record's partition is a hash of its key
 RESULT_FIELDS = ("correlationId", "someField1", "someField2", "someField3")
@@ -63,9 +63,8 @@ def event_log_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def _published_results(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     results = matches.full_order_matches(spark, data_dir)
-    records = publish_events(results, log.RESULT_TOPIC, key="key", ts="ts", fields={f: f for f in RESULT_FIELDS})
     path = os.path.join(out_dir, log.RESULT_TOPIC)
-    write_log(records, path)
+    publish_results(results, path, log.RESULT_TOPIC)
     return spark.read.parquet(path)
 
 

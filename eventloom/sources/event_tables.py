@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventloom.functions.time import utc_micros
+from eventloom.operators.sessions import cogroup_streams
 
 # Order sources: tag, table name and payload field, in the order that breaks
 # ties between sources at the same instant.
@@ -57,11 +58,7 @@ def order_source(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
 
 def order_events(spark: SparkSession, data_dir: str, sources: Sequence[str] = tuple(ORDER_FIELDS)) -> DataFrame:
     """The order sources unioned in the events shape (null keys dropped, copies still present)."""
-    out = None
-    for src in sources:
-        df = order_source(spark, data_dir, src)
-        out = df if out is None else out.unionByName(df)
-    return out
+    return cogroup_streams({src: order_source(spark, data_dir, src).drop("source") for src in sources})
 
 
 def dedupe_seq(df: DataFrame) -> DataFrame:

@@ -78,6 +78,24 @@ def write_log(
     return None
 
 
+def publish_results(
+    results: DataFrame,
+    path: str,
+    topic: str = "order-results",
+    checkpoint: str | None = None,
+    fmt: str = "parquet",
+    options: Mapping[str, str] | None = None,
+) -> StreamingQuery | None:
+    """Publish combined records (key, ts and the four result fields) as keyed JSON to ``topic``.
+
+    Every record carries all four fields, nulls written explicitly, and the
+    record timestamp ``ts``. A streaming ``results`` frame is published
+    continuously through a checkpointed query.
+    """
+    fields = {f: f for f in ("correlationId", "someField1", "someField2", "someField3")}
+    return write_log(publish_events(results, topic, "key", "ts", fields), path, fmt, checkpoint, options)
+
+
 def trace_stages(stages: Mapping[str, DataFrame], ids: Sequence[str], record: Mapping[str, Column | str | None]) -> DataFrame:
     """One audit table ``(stage, *ids, record)`` of the rows of several pipeline stages.
 
