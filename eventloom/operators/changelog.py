@@ -30,11 +30,14 @@ from eventloom.session import materialize
 from eventloom.operators.intervals import (
     CARRY_END,
     CHUNK,
+    HOT_SAMPLE,
+    ROWS_PER_CHUNK,
     GROUP,
     LOCAL,
     PREV_END,
     assign_groups,
     default_chunk,
+    hot_key_widths,
     mark_local_groups,
 )
 
@@ -52,6 +55,8 @@ def session_changelog(
     id_col: str | None = "correlationId",
     chunk_us: int | None = None,
     copies_of: str | None = None,
+    rows_per_chunk: int | None = ROWS_PER_CHUNK,
+    hot_sample: float = HOT_SAMPLE,
 ) -> DataFrame:
     """Changelog rows ``keys, event_id, op, start_us, end_us, [id_col], *fields``.
 
@@ -59,7 +64,8 @@ def session_changelog(
     ``fields`` maps a source tag to its output column.
     """
     chunk_us = chunk_us or default_chunk(gap_us)
-    rows = mark_local_groups(events, keys, ts_us, ts_us, gap_us, chunk_us, order[1:], copies_of)
+    widths = hot_key_widths(events, keys, ts_us, chunk_us, rows_per_chunk, hot_sample) if rows_per_chunk else None
+    rows = mark_local_groups(events, keys, ts_us, ts_us, gap_us, chunk_us, order[1:], copies_of, widths)
     values = ([(id_col, F.col(id_col), None)] if id_col else []) + [
         (out, F.col(value_col), F.col(source_col) == F.lit(src)) for src, out in fields.items()
     ]

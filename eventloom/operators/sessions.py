@@ -49,9 +49,13 @@ def sessionize(
     order: Sequence[Column | str] = (),
     chunk_us: int | None = None,
     copies_of: str | None = None,
+    **hot,
 ) -> DataFrame:
-    """Split each key's events into sessions; one row per session with ``start_us``, ``end_us``, ``events``."""
-    out = link_and_aggregate(events, keys, ts_us, ts_us, gap_us, aggs, order, chunk_us, copies_of)
+    """Split each key's events into sessions; one row per session with ``start_us``, ``end_us``, ``events``.
+
+    ``hot`` passes ``rows_per_chunk`` / ``hot_sample`` on to the linking scan.
+    """
+    out = link_and_aggregate(events, keys, ts_us, ts_us, gap_us, aggs, order, chunk_us, copies_of, **hot)
     return out.withColumnRenamed("group_start", "start_us").withColumnRenamed("group_end", "end_us").withColumnRenamed(
         "parts", "events"
     )
@@ -93,6 +97,7 @@ def session_cogroup(
     counts: Mapping[str, str] | None = None,
     chunk_us: int | None = None,
     copies_of: str | None = None,
+    **hot,
 ) -> DataFrame:
     """One combined record per key and session, incomplete sessions included.
 
@@ -100,7 +105,8 @@ def session_cogroup(
     start with the event time and end with a unique tie-breaker.
     """
     aggs = source_aggregates(fields, order, source_col, value_col, id_col, counts)
-    return sessionize(events, keys, ts_us, gap_us, aggs, order=order[1:], chunk_us=chunk_us, copies_of=copies_of)
+    return sessionize(events, keys, ts_us, gap_us, aggs, order=order[1:], chunk_us=chunk_us, copies_of=copies_of,
+                      **hot)
 
 
 def latest_per_source(

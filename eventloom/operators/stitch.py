@@ -28,6 +28,7 @@ def merge_sessions(
     prefer: str = "earliest",
     chunk_us: int | None = None,
     drop_copies: bool = True,
+    **hot,
 ) -> DataFrame:
     """One row per stitched session: ``keys``, ``start_us``, ``end_us``, ``partials`` and ``values``.
 
@@ -45,7 +46,7 @@ def merge_sessions(
         copies_of = "_row"
     tie = [*order[1:], *[F.col(v) for v in values]]
     out = link_and_aggregate(df, keys, start_us, end_us, gap_us, aggs, order=tie, chunk_us=chunk_us,
-                             copies_of=copies_of)
+                             copies_of=copies_of, **hot)
     return (
         out.withColumnRenamed("group_start", "start_us")
         .withColumnRenamed("group_end", "end_us")
