@@ -46,10 +46,6 @@ class JsonField:
     kind: str
 
 
-def _get(v: Column, name: str) -> Column:
-    return F.try_variant_get(v, f"$.{_path(name)}", "variant")
-
-
 def _path(name: str) -> str:
     return name if name.isidentifier() else f'["{name}"]'
 
@@ -58,23 +54,29 @@ def _is_number(t: Column) -> Column:
     return t.isin(*_NUMBER_TYPES) | t.startswith("DECIMAL")
 
 
-def _field_value(v: Column, f: JsonField) -> tuple[Column, Column]:
-    """(value, is_bad_type) of one field of an object variant."""
-    x = _get(v, f.name)
-    t = F.schema_of_variant(x)  # STRING, BIGINT, DECIMAL(p,s), OBJECT<...>; VOID for JSON null; null if absent
+def _slug(name: str) -> str:
+    return "".join(c if c.isalnum() else "_" for c in name)
+
+
+def _value_and_bad(x: Column, t: Column, kind: str) -> tuple[Column, Column]:
+    """(value, is_bad_type) of one extracted field ``x`` of variant type name ``t``.
+
+    ``t`` is STRING, BIGINT, DECIMAL(p,s), OBJECT<...> and so on; VOID for a
+    JSON null; null when the field is absent.
+    """
     as_text = F.to_json(x)
-    as_string = F.try_variant_get(v, f"$.{_path(f.name)}", "string")
-    if f.kind == "id":
+    as_string = F.try_variant_get(x, "$", "string")
+    if kind == "id":
         val = F.when(t == "STRING", as_string).when(_is_number(t), as_text)
         bad = t.isNotNull() & ~t.isin("STRING", "VOID") & ~_is_number(t)
-    elif f.kind == "text":
+    elif kind == "text":
         val = F.when(t == "STRING", as_string).when(t.isNotNull() & (t != "VOID"), as_text)
         bad = F.lit(False)
-    elif f.kind == "epoch":
-        val = F.when(t == "BIGINT", F.try_variant_get(v, f"$.{_path(f.name)}", "bigint")).otherwise(F.lit(0).cast("bigint"))
+    elif kind == "epoch":
+        val = F.when(t == "BIGINT", F.try_variant_get(x, "$", "bigint")).otherwise(F.lit(0).cast("bigint"))
         bad = t.isNotNull() & ~t.isin("BIGINT", "VOID")
     else:
-        raise ValueError(f"unknown field kind {f.kind!r}")
+        raise ValueError(f"unknown field kind {kind!r}")
     return val, bad
 
 
@@ -89,8 +91,12 @@ def decode_json(
     ``schemas`` maps a selector value (e.g. a topic name) to the payload schema of
     rows with that value; with ``selector`` None there must be exactly one
     schema. Output fields are null when the payload is null or fails, and for
-    rows whose schema lacks them. The parse is staged into its own column, so
-    each value is parsed once.
+    rows whose schema lacks them.
+
+    Work is staged in columns so that each value is parsed once and each JSON
+    field is extracted and typed once, whatever the number of schemas; the
+    per-schema choices are then cheap selections among finished columns, which
+    keeps every generated method small.
     """
     text = F.col(value).cast("string")
     df = df.withColumn("_json_w", F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))))
@@ -107,6 +113,20 @@ def decode_json(
     df = df.withColumn("payload_null", empty | (valid & F.is_variant_null(v)))
     payload_null = F.col("payload_null")
 
+    # Each (field, kind) of any schema: extract, type, then value and bad-type flag.
+    temps = ["_json_w", "_json_n", "_json_v", "_json_keys"]
+    fields = {(f.name, f.kind) for sch in schemas.values() for f in sch}
+    for name in sorted({n for n, _ in fields}):
+        x, t = f"_jx_{_slug(name)}", f"_jt_{_slug(name)}"
+        df = df.withColumn(x, F.try_variant_get(v, f"$.{_path(name)}", "variant"))
+        df = df.withColumn(t, F.schema_of_variant(F.col(x)))
+        temps += [x, t]
+    for name, kind in sorted(fields):
+        val, bad = _value_and_bad(F.col(f"_jx_{_slug(name)}"), F.col(f"_jt_{_slug(name)}"), kind)
+        vcol, bcol = f"_jv_{_slug(name)}_{kind}", f"_jb_{_slug(name)}_{kind}"
+        df = df.withColumn(vcol, val).withColumn(bcol, bad)
+        temps += [vcol, bcol]
+
     def per_schema(build):
         if selector is None:
             (only,) = schemas.values()
@@ -119,7 +139,9 @@ def decode_json(
 
     allowed = per_schema(lambda sch: F.array(*[F.lit(f.name) for f in sch]))
     unknown = F.size(F.array_except(keys, allowed)) > 0
-    bad_type = per_schema(lambda sch: _or([_field_value(v, f)[1] for f in sch]) if sch else F.lit(False))
+    bad_type = per_schema(
+        lambda sch: _or([F.col(f"_jb_{_slug(f.name)}_{f.kind}") for f in sch]) if sch else F.lit(False)
+    )
     reason = (
         F.when(payload_null, F.lit(None).cast("string"))
         .when(~valid, F.lit("not_json"))
@@ -134,12 +156,12 @@ def decode_json(
             if f.out not in outs:
                 outs.append(f.out)
     ok = F.col("reason").isNull() & ~payload_null
-    for name in outs:
-        def build(sch, name=name):
-            fs = [f for f in sch if f.out == name]
-            return _field_value(v, fs[0])[0] if fs else F.lit(None)
-        df = df.withColumn(name, F.when(ok, per_schema(build)))
-    return df.drop("_json_w", "_json_n", "_json_v", "_json_keys")
+    for out in outs:
+        def build(sch, out=out):
+            fs = [f for f in sch if f.out == out]
+            return F.col(f"_jv_{_slug(fs[0].name)}_{fs[0].kind}") if fs else F.lit(None)
+        df = df.withColumn(out, F.when(ok, per_schema(build)))
+    return df.drop(*temps)
 
 
 def _or(cols: list[Column]) -> Column:

@@ -18,7 +18,7 @@ from eventloom.operators.changelog import replay_changes, session_changelog as c
 from eventloom.operators.sessions import session_cogroup
 from eventloom.operators.stitch import merge_sessions
 from eventloom.plans import activity, orders
-from eventloom.session import fresh_dir
+from eventloom.session import fresh_dir, materialize
 from eventloom.sources.event_tables import ACTIVITY_FIELDS, ORDER_FIELDS, activity_events, order_events, read_table
 
 GAP_US = orders.GAP_US
@@ -101,10 +101,11 @@ def sessions_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """
     out_dir = out_dir or fresh_dir(spark, "sessions-upsert")
     stored = _partials(spark, data_dir).withColumn("_origin", F.lit(0))
-    new = orders.order_sessions(spark, data_dir).select(
+    # The new batch of sessions is computed once and stored, then merged.
+    new = materialize(orders.order_sessions(spark, data_dir).select(
         "key", F.unix_micros("session_start").alias("start_us"), F.unix_micros("session_end").alias("end_us"),
         F.lit(None).cast("date").alias("load_day"), *VALUES, F.lit(1).alias("_origin"),
-    )
+    ))
     order = [F.col("start_us"), F.col("_origin"), F.col("load_day"), F.col("end_us")]
     # Reloaded copies of stored rows are dropped inside the merge's own scan; a
     # new row never equals a stored one (they differ in _origin).
