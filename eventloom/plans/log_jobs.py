@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
 from pyspark.sql import functions as F
 
 from eventloom.functions.time import as_timestamp
@@ -106,9 +107,15 @@ def duplicate_log_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicate_positions(raw)
 
 
-def _usable_from_ingest(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    good, _ = write_ingested(_decoded(spark, data_dir), out_dir)
-    return log.usable(good.withColumn("reason", F.lit(None).cast("string")))
+def _usable_and_quarantine(spark: SparkSession, data_dir: str, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Decode the log once, write its undecodable records to ``quarantine``, return (usable events, decoded).
+
+    The decoded frame is persisted (memory, then disk) for the quarantine write
+    and the correlation that follows; the caller unpersists it when done.
+    """
+    decoded = _decoded(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    log.quarantined(decoded).write.mode("errorifexists").parquet(os.path.join(out_dir, "quarantine"))
+    return log.usable(decoded), decoded
 
 
 JOIN_RESULT_COLUMNS = [
@@ -128,7 +135,8 @@ def correlate_by_join(spark: SparkSession, data_dir: str, out_dir: str | None =
     combined records.
     """
     out_dir = out_dir or fresh_dir(spark, "correlate-join")
-    ev = _usable_from_ingest(spark, data_dir, out_dir).withColumn("_us", F.unix_micros("ts"))
+    ev, decoded = _usable_and_quarantine(spark, data_dir, out_dir)
+    ev = ev.withColumn("_us", F.unix_micros("ts"))
 
     def side(src: str, p: str) -> DataFrame:
         return ev.where(F.col("source") == src).select(
@@ -168,6 +176,7 @@ def correlate_by_join(spark: SparkSession, data_dir: str, out_dir: str | None =
     trace = trace_stages({"middle": middle, "final": results}, ["key", *ids], record)
     trace.write.mode("errorifexists").parquet(os.path.join(out_dir, "trace"))
     publish_results(results, os.path.join(out_dir, "published"), log.RESULT_TOPIC)
+    decoded.unpersist()
     return results.select(*JOIN_RESULT_COLUMNS)
 
 
@@ -182,7 +191,8 @@ def correlate_by_session(spark: SparkSession, data_dir: str, out_dir: str | None
     session table and returns it.
     """
     out_dir = out_dir or fresh_dir(spark, "correlate-session")
-    ev = _usable_from_ingest(spark, data_dir, out_dir).withColumn("_us", F.unix_micros("ts"))
+    ev, decoded = _usable_and_quarantine(spark, data_dir, out_dir)
+    ev = ev.withColumn("_us", F.unix_micros("ts"))
     ev = ev.withColumn("_rank", _source_rank())
     order = [F.col("_us"), F.col("_rank"), F.col("partition"), F.col("offset")]
     fields = {src: field for src, field in log.ORDER_TOPICS.values()}
@@ -190,4 +200,5 @@ def correlate_by_session(spark: SparkSession, data_dir: str, out_dir: str | None
     s = s.select("key", "session_start", "session_end", "correlationId", "someField1", "someField2", "someField3")
     path = os.path.join(out_dir, "sessions")
     s.write.mode("errorifexists").parquet(path)
+    decoded.unpersist()
     return spark.read.parquet(path)
