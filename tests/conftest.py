@@ -10,7 +10,6 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from eventloom.session import build_session  # noqa: E402
 
 TABLES = [
     "event_log", "created_events", "shipped_events", "invoice_events", "session_partials", "session_changes",
@@ -27,6 +26,8 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    from eventloom.session import build_session
+
     s = build_session(
         "eventloom-tests",
         master="local[4]",
