@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 import os
 import sys
 
@@ -10,11 +9,9 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
+from frames import TABLES, assert_same_rows, duck, rows_of
 
-TABLES = [
-    "event_log", "created_events", "shipped_events", "invoice_events", "session_partials", "session_changes",
-    "events", "orders", "lineitem",
-]
+__all__ = ["TABLES", "assert_same_rows", "duck", "rows_of"]
 
 
 def data_root() -> str:
@@ -38,62 +35,6 @@ def spark(tmp_path_factory):
     yield s
 
 
-def duck(data_dir: str):
-    import duckdb
-
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        path = os.path.join(data_dir, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
-def _cell(x):
-    import pandas as pd
-
-    if x is None or x is pd.NA or x is pd.NaT:
-        return None
-    if isinstance(x, float):
-        if math.isnan(x):
-            return None
-        if x.is_integer():
-            return int(x)
-    if hasattr(x, "to_pydatetime"):
-        x = x.to_pydatetime()
-    if hasattr(x, "tzinfo") and hasattr(x, "timestamp") and hasattr(x, "hour"):
-        import datetime as dt
-
-        if x.tzinfo is None:
-            x = x.replace(tzinfo=dt.timezone.utc)
-        return round(x.timestamp() * 1_000_000)
-    if hasattr(x, "item"):
-        return _cell(x.item())
-    if isinstance(x, (bytes, bytearray, memoryview)):
-        return bytes(x)
-    return x
-
-
-def rows_of(pdf, cols) -> list[tuple]:
-    """Rows as comparable tuples: timestamps as epoch microseconds, NaN as None, integral floats as ints."""
-    out = [tuple(_cell(v) for v in r) for r in pdf[cols].itertuples(index=False, name=None)]
-    return sorted(out, key=lambda r: tuple((v is None, str(v)) for v in r))
-
-
-def assert_same_rows(spark_df, ref_pdf, cols=None):
-    got = spark_df.toPandas()
-    cols = cols or list(got.columns)
-    a, b = rows_of(got, cols), rows_of(ref_pdf, cols)
-    if a != b:
-        sa, sb = set(a), set(b)
-        raise AssertionError(
-            f"{len(a)} rows vs {len(b)} expected; only in result: {list(sa - sb)[:3]}; "
-            f"only expected: {list(sb - sa)[:3]}"
-        )
-    return len(a)
-
-
 BASE_MS = 1_704_067_200_000  # 2024-01-01T00:00:00Z; scenario times are offsets from it
 
 ORDER_TABLE_DDL = {
