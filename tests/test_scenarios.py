@@ -161,3 +161,26 @@ def test_exported_copies_count_once(spark, tmp_path):
         spark.read.parquet(os.path.join(d, f"{t}.parquet")).write.parquet(os.path.join(d2, f"{t}.parquet"))
     assert len(matches.order_shipment_pairs(spark, d2).toPandas()) == 1
     assert orders.all_source_sessions(spark, d2).toPandas().created.tolist() == [1]
+
+
+def test_results_ignore_row_order(spark, tmp_path):
+    """Rows written in reverse (seq numbers kept) give the same sessions, pairs and changelog."""
+    import os
+
+    from conftest import ORDER_TABLE_DDL
+
+    ev = [(C, str(k), 0, str(k), f"{k} field1") for k in range(8)]
+    ev += [(S, str(k), 10000 * (k + 1), str(k), f"{k} field2") for k in range(8)]
+    ev += [(I, str(k), 10000 * (8 - k), str(k), f"{k} field3") for k in reversed(range(8))]
+    fwd = write_order_tables(spark, str(tmp_path / "fwd"), ev)
+    rev = str(tmp_path / "rev")
+    for table, ddl in ORDER_TABLE_DDL.items():
+        rows = spark.read.parquet(os.path.join(fwd, f"{table}.parquet")).collect()[::-1]
+        spark.createDataFrame(rows, ddl).repartition(3).write.parquet(os.path.join(rev, f"{table}.parquet"))
+
+    def rows(df):
+        return sorted(map(str, df.collect()))
+
+    assert rows(orders.order_sessions(spark, fwd)) == rows(orders.order_sessions(spark, rev))
+    assert rows(matches.full_order_matches(spark, fwd)) == rows(matches.full_order_matches(spark, rev))
+    assert rows(session_tables.session_changelog(spark, fwd)) == rows(session_tables.session_changelog(spark, rev))
