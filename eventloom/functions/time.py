@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-MICROS_PER_MS = 1_000
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_HOUR = 3_600 * MICROS_PER_SECOND
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
@@ -40,9 +39,3 @@ def utc_day(micros: Column | str) -> Column:
     c = F.col(micros) if isinstance(micros, str) else micros
     return F.floor(c / F.lit(MICROS_PER_DAY)).cast("bigint")
 
-
-def duration_micros(value) -> int:
-    """Microseconds of a ``datetime.timedelta`` or a number of microseconds."""
-    if hasattr(value, "total_seconds"):
-        return int(round(value.total_seconds() * MICROS_PER_SECOND))
-    return int(value)

@@ -22,11 +22,6 @@ SHIP_WINDOW_US = 60 * MICROS_PER_DAY  # 60-day band of ship dates around the ord
 BUCKET_US = 2 * WITHIN_US  # time buckets of the join key: twice the band (see operators.joins)
 DAY_BUCKET_US = 2 * DAY_US
 
-PAIR_COLUMNS = ["key", "created_seq", "shipped_seq", "correlationId", "someField1", "someField2", "ts"]
-MATCH_COLUMNS = [
-    "key", "created_seq", "shipped_seq", "invoice_seq",
-    "correlationId", "someField1", "someField2", "someField3", "ts",
-]
 
 
 def _side(spark: SparkSession, data_dir: str, source: str, p: str) -> DataFrame:

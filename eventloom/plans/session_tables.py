@@ -23,7 +23,6 @@ from eventloom.sources.event_tables import ACTIVITY_FIELDS, ORDER_FIELDS, activi
 
 GAP_US = orders.GAP_US
 VALUES = ["correlationId", "someField1", "someField2", "someField3"]
-STITCHED_COLUMNS = ["key", "session_start", "session_end", "partials", *VALUES]
 
 
 def _partials(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 
 from conftest import data_root
+from eventloom.functions.json import REASONS
 from eventloom.operators.log_checks import decode_outcomes
 from eventloom.plans import log_jobs
 from eventloom.sources import event_log as log
@@ -89,8 +90,7 @@ def test_ingest_and_quarantine_partition_the_records(spark):
     good = log_jobs.ingest_events(spark, d).count()
     bad = log_jobs.quarantine_bad_records(spark, d)
     assert good + bad.count() == total
-    assert set(r.reason for r in bad.select("reason").distinct().collect()) <= set(
-        ("not_json", "not_object", "unknown_field", "bad_type"))
+    assert set(r.reason for r in bad.select("reason").distinct().collect()) <= set(REASONS)
     counts = log_jobs.decode_error_counts(spark, d).toPandas()
     assert counts.records.sum() == total
 
