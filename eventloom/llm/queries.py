@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventloom.llm import language, quality, url_rules, warc
+from eventloom.llm import language, near_duplicates, quality, url_rules, warc
 from eventloom.session import fresh_dir
 
 URL_RULES = [
@@ -59,3 +59,9 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = language.fit_languages(docs.where(~F.col("held_out")))
     found = docs.select("doc_id", "held_out", language.predict_language(F.col("text"), model).alias("found"))
     return found.select("doc_id", "held_out", "found.*")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose 3-word shingles agree in 85 of 100, each named by its smallest id."""
+    found = near_duplicates.near_duplicates(_table(spark, data_dir, "documents"), size=3, percent=85)
+    return found.withColumnRenamed("id", "doc_id")
