@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventloom.llm import language, near_duplicates, quality, url_rules, warc
+from eventloom.llm import decontamination, language, near_duplicates, pseudonyms, quality, url_rules, warc
 from eventloom.session import fresh_dir
 
 URL_RULES = [
@@ -65,3 +65,18 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose 3-word shingles agree in 85 of 100, each named by its smallest id."""
     found = near_duplicates.near_duplicates(_table(spark, data_dir, "documents"), size=3, percent=85)
     return found.withColumnRenamed("id", "doc_id")
+
+
+def benchmark_items_found(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every benchmark item that a document holds, at least to four fifths of its 5-word shingles."""
+    found = decontamination.find_items(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+    return found.withColumnsRenamed({"doc": "doc_id", "item": "item_id"})
+
+
+def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents with personal data replaced by pseudonyms of the same format.
+
+    The key is the session's ``spark.eventloom.pseudonym.key``; without one, a fixed key makes
+    pseudonyms repeatable but not secret.
+    """
+    return pseudonyms.pseudonymise(_table(spark, data_dir, "documents"), spark.conf.get("spark.eventloom.pseudonym.key", "unset"))
