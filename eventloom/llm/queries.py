@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventloom.llm import decontamination, language, near_duplicates, pseudonyms, quality, url_rules, warc
+from eventloom.llm import decontamination, language, near_duplicates, pieces, pseudonyms, quality, url_rules, warc
 from eventloom.session import fresh_dir
 
 URL_RULES = [
@@ -80,3 +82,17 @@ def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     pseudonyms repeatable but not secret.
     """
     return pseudonyms.pseudonymise(_table(spark, data_dir, "documents"), spark.conf.get("spark.eventloom.pseudonym.key", "unset"))
+
+
+def piece_model(spark: SparkSession) -> pieces.Pieces:
+    """The vocabulary in the file named by ``spark.eventloom.pieces``, by default one of TOKENIZER_DIR."""
+    path = spark.conf.get("spark.eventloom.pieces", None) or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return pieces.load_pieces(path)
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The two best segmentations of every document, and whether the best one decodes to the same text."""
+    model = piece_model(spark)
+    docs = pieces.encode(_table(spark, data_dir, "documents").select("doc_id", "text"), model, n=2)
+    restored = pieces.decode(F.col("segmentations")[0]["ids"], model, docs) == F.coalesce("text", F.lit(""))
+    return docs.select("doc_id", "segmentations", restored.alias("restored"))
