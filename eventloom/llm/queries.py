@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventloom.llm import decontamination, language, near_duplicates, pieces, pseudonyms, quality, url_rules, warc
+from eventloom.llm import decontamination, language, near_duplicates, pieces, pseudonyms, quality, repeated_text, url_rules, warc
 from eventloom.session import fresh_dir
 
 URL_RULES = [
@@ -96,3 +96,9 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = pieces.encode(_table(spark, data_dir, "documents").select("doc_id", "text"), model, n=2)
     restored = pieces.decode(F.col("segmentations")[0]["ids"], model, docs) == F.coalesce("text", F.lit(""))
     return docs.select("doc_id", "segmentations", restored.alias("restored"))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document is covered by 400-byte strings that also occur elsewhere, and what is left."""
+    found = repeated_text.remove_repeated_text(_table(spark, data_dir, "documents"), length=400, texts=False)
+    return found.withColumnRenamed("id", "doc_id")
