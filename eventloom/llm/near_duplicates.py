@@ -112,12 +112,13 @@ def near_duplicates(
     Documents are linked if their sets of ``size``-word shingles share at least ``percent`` percent
     of their union. A component is named by its smallest id, whose document is kept. Words are parted
     by white space, A-Z count as lower case; a text with fewer words is one shingle. Documents without
-    words, null texts among them, are linked with nothing. Other columns are ignored.
+    words, null texts among them, are linked with nothing, and neither are those without an id. Rows
+    repeated with their id have the same component. Other columns are ignored.
     """
     kind = dict(docs.dtypes)[key]
     name = ["n_shingles", "name_a", "name_b"]
     signed = materialize(signatures(docs, key, text, size))
-    distinct = signed.where("n_shingles > 0").groupBy(*name).agg(F.min("id").alias("id"), F.first("minima").alias("minima"), F.first("bands").alias("bands"))
+    distinct = signed.where("n_shingles > 0 and id is not null").groupBy(*name).agg(F.min("id").alias("id"), F.first("minima").alias("minima"), F.first("bands").alias("bands"))
     distinct = materialize(distinct)
 
     banded = distinct.select("id", F.explode("bands").alias("bucket"))
@@ -157,5 +158,5 @@ def near_duplicates(
     final = components(first.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
     named = distinct.join(final.withColumnRenamed("node", "id"), "id", "left").select(*name, F.coalesce("component", "id").alias("component_id"))
     out = signed.select("id", *name).join(named, name, "left")
-    out = out.select("id", "n_shingles", F.coalesce("component_id", "id").alias("component_id"))
-    return out.withColumn("kept", F.col("id") == F.col("component_id"))
+    out = out.select("id", "n_shingles", F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id")).alias("component_id"))
+    return out.withColumn("kept", F.coalesce(F.col("id") == F.col("component_id"), F.lit(True)))

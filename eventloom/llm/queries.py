@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventloom.llm import decontamination, language, near_duplicates, pieces, pseudonyms, quality, repeated_text, url_rules, warc
+from eventloom.llm import decontamination, language, near_duplicates, pieces, pseudonyms, quality, repeated_text, url_rules, vector_search, warc
 from eventloom.session import fresh_dir
 
 URL_RULES = [
@@ -75,13 +75,14 @@ def benchmark_items_found(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.withColumnsRenamed({"doc": "doc_id", "item": "item_id"})
 
 
-def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents with personal data replaced by pseudonyms of the same format.
+def pseudonym_key(spark: SparkSession) -> str:
+    """The session's ``spark.eventloom.pseudonym.key``. Without one, pseudonyms are repeatable but not secret."""
+    return spark.conf.get("spark.eventloom.pseudonym.key", "unset")
+
 
-    The key is the session's ``spark.eventloom.pseudonym.key``; without one, a fixed key makes
-    pseudonyms repeatable but not secret.
-    """
-    return pseudonyms.pseudonymise(_table(spark, data_dir, "documents"), spark.conf.get("spark.eventloom.pseudonym.key", "unset"))
+def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents with personal data replaced by pseudonyms of the same format."""
+    return pseudonyms.pseudonymise(_table(spark, data_dir, "documents"), pseudonym_key(spark))
 
 
 def piece_model(spark: SparkSession) -> pieces.Pieces:
@@ -102,3 +103,8 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document is covered by 400-byte strings that also occur elsewhere, and what is left."""
     found = repeated_text.remove_repeated_text(_table(spark, data_dir, "documents"), length=400, texts=False)
     return found.withColumnRenamed("id", "doc_id")
+
+
+def best_vector_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 embeddings with the highest inner products for every twentieth embedding."""
+    return vector_search.top_inner_products(_table(spark, data_dir, "embeddings"), F.col("id") % 20 == 0)
