@@ -4,18 +4,19 @@ A text is a lattice of vocabulary pieces. A forward Viterbi pass gives every pos
 of any path that reaches it. These scores are an exact heuristic for an A* search backwards from the
 end, which therefore finds the best segmentation first, then the second, and so on.
 
-No piece continues from a letter into the white space after it, so the lattice falls apart there:
-each word is searched once and remembered, and the best segmentations of a text are made from the
-least costly exchanges among those of its words.
+No piece continues from a letter into the white space after it, so the lattice falls apart there.
+The forward pass runs over all different words of a batch at once. It also tells what a word's second
+best segmentation would cost; only where that is least can the next best segmentations of a text
+differ from the best one, and only those words are searched further.
 """
 
 from __future__ import annotations
 
 import heapq
 import math
-import re
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +24,11 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventloom.llm.text_hashing import Digests, text_slices
+
 SPACE = "▁"
-REMEMBERED = 250_000  # words kept per Python worker, twice over; about 200 MB in all
-_WORD = re.compile(" *[^ ]+| +$")
+SLICE = 1 << 21  # characters encoded at a time
+LONG_WORD = 256  # bytes from which a word is searched alone, so that it doesn't hold up the others
 
 #: What a segmentation scores less than the best one, and its ids as 32-bit integers.
 Segmentation = tuple[float, bytes]
@@ -33,22 +36,40 @@ Segmentation = tuple[float, bytes]
 
 @dataclass
 class Pieces:
-    """Scores and ids of a vocabulary's pieces, with the ids of its 256 byte pieces for all other characters.
+    """Scores and ids of a vocabulary's pieces, by their bytes, and the ids of its 256 byte pieces.
 
     Pieces are written with plain spaces. The letter that stands for a space in the model's file is a
     letter like any other here, so that texts holding it are restored exactly. ``scores`` also has the
     beginnings of pieces, as None, so that a search knows when to stop.
     """
 
-    scores: dict[str, tuple[float, bytes] | None]
+    scores: dict[bytes, tuple[float, int] | None]
     byte_ids: list[int]
-    unknown: float
+    unknown: float  # of each byte that isn't part of a piece
     texts: list[bytes]
-    recent: dict[str, tuple[float, list[Segmentation]]] = field(default_factory=dict, repr=False)
-    older: dict[str, tuple[float, list[Segmentation]]] = field(default_factory=dict, repr=False)
 
-    def __getstate__(self):
-        return self.__dict__ | {"recent": {}, "older": {}}
+    @cached_property
+    def table(self) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Hash tables of digest, score (NaN: only a beginning) and id. What finds its place taken is in the next one."""
+        items = list(self.scores.items())
+        flat = np.frombuffer(b"".join(k for k, _ in items), np.uint8)
+        ends = np.cumsum([len(k) for k, _ in items])
+        digests = Digests(flat).of(np.concatenate(([0], ends[:-1])), ends)
+        scores = np.array([v[0] if v else np.nan for _, v in items])
+        ids = np.array([v[1] if v else 0 for _, v in items], np.int32)
+        out, rest = [], np.arange(len(items))
+        while len(rest):
+            slots, first = np.unique(_slot(digests[rest], len(out)), return_index=True)
+            level = np.zeros(1 << 20, np.uint64), np.zeros(1 << 20), np.zeros(1 << 20, np.int32)
+            for column, values in zip(level, (digests, scores, ids)):
+                column[slots] = values[rest[first]]
+            out.append(level)
+            rest = np.delete(rest, first)
+        return out
+
+
+def _slot(digests: np.ndarray, level: int) -> np.ndarray:
+    return ((digests >> np.uint64(11 * level)) & np.uint64((1 << 20) - 1)).astype(np.int64)
 
 
 def _packed(ids: list[int]) -> bytes:
@@ -70,9 +91,8 @@ def load_pieces(path: str) -> Pieces:
     score = (lambda s: -math.log(min(-s, size) + 1) - total) if ranked else float
     texts, scores = [b""] * size, {}
     for i, s in raw.items():
-        piece = model.id_to_piece(i).replace(SPACE, " ")
-        texts[i] = piece.encode()
-        scores[piece] = (score(s), _packed([i]))
+        piece = texts[i] = model.id_to_piece(i).replace(SPACE, " ").encode()
+        scores[piece] = (score(s), i)
         for end in range(1, len(piece)):
             scores.setdefault(piece[:end], None)
     byte_ids = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
@@ -81,27 +101,22 @@ def load_pieces(path: str) -> Pieces:
     return Pieces(scores, byte_ids, min(map(score, raw.values())) - 10, texts)
 
 
-def best_segmentations(word: str, pieces: Pieces, n: int) -> tuple[float, list[Segmentation]]:
+def best_segmentations(word: bytes, pieces: Pieces, n: int) -> tuple[float, list[Segmentation]]:
     """The best score of one stretch of text, and its ``n`` best segmentations (all, if there are fewer).
 
-    Characters that are no piece of their own can be spelled in byte pieces.
+    Bytes can be spelled in byte pieces where no other piece fits.
     """
     size, get = len(word), pieces.scores.get
     best = [0.0] + [-math.inf] * size
-    into: list[list[tuple[float, int, bytes]]] = [[] for _ in range(size + 1)]
+    into: list[list[tuple[float, int, int]]] = [[] for _ in range(size + 1)]
     for start in range(size):
         reached = best[start]
         for end in range(start + 1, size + 1):
             found = get(word[start:end], False)
-            if found:
-                score = reached + found[0]
-                into[end].append((score, start, found[1]))
-                if score > best[end]:
-                    best[end] = score
-            elif end == start + 1:
-                score = reached + pieces.unknown
-                into[end].append((score, start, _packed([pieces.byte_ids[b] for b in word[start].encode("utf-8", "surrogatepass")])))
-                best[end] = max(best[end], score)
+            step = found or (end == start + 1 and (pieces.unknown, pieces.byte_ids[word[start]]))
+            if step:
+                into[end].append((reached + step[0], start, step[1]))
+                best[end] = max(best[end], reached + step[0])
             if found is False:
                 break
     # Backwards from the end. As the forward scores are exact, the best way on from any position costs
@@ -115,68 +130,160 @@ def best_segmentations(word: str, pieces: Pieces, n: int) -> tuple[float, list[S
         loss, _, at, k, path = heapq.heappop(heap)
         while at:
             steps = into[at]
-            score, start, ids = steps[k]
+            score, start, piece = steps[k]
             if k + 1 < len(steps) and n > 1:
                 order += 1
                 heapq.heappush(heap, (loss + score - steps[k + 1][0], order, at, k + 1, path))
-            at, k, path = start, 0, (ids, path)
+            at, k, path = start, 0, (piece, path)
         parts = []
         while path:
             parts.append(path[0])
             path = path[1]
-        out.append((loss, b"".join(parts)))
+        out.append((loss, _packed(parts)))
     return best[size], out
 
 
-def _combined(words: Sequence[list[Segmentation]], n: int) -> Iterator[tuple[float, dict[int, int]]]:
-    """The n cheapest ways to exchange words' best segmentations for lesser ones: loss, and choice by word.
-
-    Only the n - 1 words whose second choice costs least can matter.
-    """
-    options = ((w[1][0], i) for i, w in enumerate(words) if len(w) > 1)
-    places = [i for _, i in heapq.nsmallest(n - 1, options)] if n > 1 else []
-    heap: list[tuple[float, tuple[int, ...]]] = [(0.0, (0,) * len(places))]
+def _exchanges(words: Sequence[list[Segmentation]], n: int) -> Iterator[tuple[float, tuple[int, ...]]]:
+    """The n cheapest choices of one segmentation for each word, with the sum of their losses."""
+    heap: list[tuple[float, tuple[int, ...]]] = [(0.0, (0,) * len(words))]
     seen = {heap[0][1]}
     for _ in range(n):
         if not heap:
             return
         loss, choice = heapq.heappop(heap)
-        yield loss, {i: c for i, c in zip(places, choice) if c}
-        for k, i in enumerate(places):
+        yield loss, choice
+        for k in range(len(words)):
             more = (*choice[:k], choice[k] + 1, *choice[k + 1 :])
-            if more[k] < len(words[i]) and more not in seen:
+            if more[k] < len(words[k]) and more not in seen:
                 seen.add(more)
-                heapq.heappush(heap, (sum(words[p][c][0] for p, c in zip(places, more)), more))
-
+                heapq.heappush(heap, (sum(w[c][0] for w, c in zip(words, more)), more))
 
-def _remembered(word: str, pieces: Pieces, n: int) -> tuple[float, list[Segmentation]]:
-    """The word's segmentations; words not seen for long are forgotten."""
-    found = pieces.older.get(word) or best_segmentations(word, pieces, n)
-    if len(word) < 64:
-        if len(pieces.recent) >= REMEMBERED:
-            pieces.older, pieces.recent = pieces.recent, {}
-        pieces.recent[word] = found
-    return found
 
+@dataclass
+class _Words:
+    """Best segmentations of different words: scores, losses of the second best, and ids end to end."""
+
+    score: np.ndarray
+    second: np.ndarray
+    ids: np.ndarray
+    edge: np.ndarray
+
+
+def _steps(data: np.ndarray, after: np.ndarray, pieces: Pieces) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """By length in bytes: score and id of the piece that starts at each byte (minus infinity: none)."""
+    digests = Digests(data)
+    score, ids = np.full(len(data), pieces.unknown), np.array(pieces.byte_ids, np.int32)[data]
+    out, start, length = {1: (score, ids)}, np.arange(len(data)), 1
+    while len(start):
+        wanted = digests.of(start, start + length)
+        found, piece, known = np.full(len(start), np.nan), np.zeros(len(start), np.int32), np.zeros(len(start), bool)
+        for level, (digest, scores, level_ids) in enumerate(pieces.table):
+            slot = _slot(wanted, level)
+            here = digest[slot] == wanted
+            known |= here
+            found[here], piece[here] = scores[slot[here]], level_ids[slot[here]]
+        whole = ~np.isnan(found)
+        if whole.any():
+            if length not in out:
+                out[length] = np.full(len(data), -np.inf), np.zeros(len(data), np.int32)
+            out[length][0][start[whole]], out[length][1][start[whole]] = found[whole], piece[whole]
+        length += 1
+        start = start[known & (start + length <= after[start])]
+    return out
 
-def encode_text(text: str | None, pieces: Pieces, n: int) -> list[tuple[float, np.ndarray]]:
-    """Scores and ids of the ``n`` best segmentations of a whole text; one empty one for no text.
 
-    As the format asks, a space is put before the text, which decoding takes away again. One
-    ``pieces`` object serves one value of ``n``.
+def _segment_words(words: list[bytes], pieces: Pieces) -> _Words:
+    """The forward pass over many words at once, one position of all words after the other."""
+    sizes = np.array([len(w) for w in words])
+    short = np.flatnonzero(sizes < LONG_WORD)
+    short = short[np.argsort(-sizes[short], kind="stable")]
+    size = sizes[short]
+    data = np.frombuffer(b"".join([words[i] for i in short]), np.uint8)
+    begin = np.cumsum(size) - size
+    steps = _steps(data, np.repeat(begin + size, size), pieces)
+    # Node k of a word lies before its byte k; each word has one node more than bytes.
+    node = begin + np.arange(len(short))
+    best, second = np.zeros(len(data) + len(short)), np.full(len(data) + len(short), -np.inf)
+    length = np.zeros(len(best), np.int64)
+    for k in range(1, int(size.max(initial=0)) + 1):
+        alive = int(np.searchsorted(-size, -k, "right"))  # words come longest first
+        at, first = node[:alive] + k, begin[:alive] + k
+        top, next_, chosen = np.full(alive, -np.inf), np.full(alive, -np.inf), np.zeros(alive, np.int64)
+        for n, (score, _) in sorted(steps.items()):
+            if n <= k:
+                value = best[at - n] + score[first - n]
+                next_ = np.maximum(next_, np.minimum(top, value))
+                better = value > top
+                top[better], chosen[better] = value[better], n
+        best[at], second[at], length[at] = top, next_, chosen
+    # Back along the best paths.
+    place, k, losses = np.arange(len(short)), size.copy(), np.full(len(short), np.inf)
+    taken: list[tuple[np.ndarray, np.ndarray]] = []
+    while len(place):
+        at = node[place] + k
+        losses[place] = np.minimum(losses[place], best[at] - second[at])
+        n = length[at]
+        k = k - n
+        ids = np.zeros(len(place), np.int32)
+        for m in np.unique(n):
+            ids[n == m] = steps[m][1][(begin[place] + k)[n == m]]
+        taken.append((place, ids))
+        place, k = place[k > 0], k[k > 0]
+    score, loss = np.zeros(len(words)), np.full(len(words), np.inf)
+    score[short], loss[short] = best[node + size], losses
+    alone = {i: best_segmentations(words[i], pieces, 2) for i in np.flatnonzero(sizes >= LONG_WORD)}
+    count = np.zeros(len(words), np.int64)
+    for place, _ in taken:
+        count[short[place]] += 1
+    for i, (top, found) in alone.items():
+        score[i], loss[i], count[i] = top, found[1][0] if len(found) > 1 else np.inf, len(found[0][1]) // 4
+    edge = np.concatenate(([0], np.cumsum(count)))
+    flat = np.zeros(edge[-1], np.int32)
+    for step, (place, ids) in enumerate(taken):
+        flat[edge[short[place] + 1] - 1 - step] = ids
+    for i, (_, found) in alone.items():
+        flat[edge[i] : edge[i + 1]] = np.frombuffer(found[0][1], np.int32)
+    return _Words(score, loss, flat, edge)
+
+
+def encode_texts(texts: Sequence[str | None], pieces: Pieces, n: int) -> Iterator[list[tuple[float, np.ndarray]]]:
+    """For each whole text, scores and ids of its ``n`` best segmentations; one empty one for no text.
+
+    As the format asks, a space is put before the text, which decoding takes away again.
     """
-    if not text:
-        return [(0.0, np.zeros(0, np.int32))]
-    recent = pieces.recent.get
-    found = [recent(word) or _remembered(word, pieces, n) for word in _WORD.findall(" " + text)]
-    words = [w[1] for w in found]
-    top, best, out = sum([w[0] for w in found]), [w[0][1] for w in words], []
-    for loss, changed in _combined(words, n):
-        chosen = best.copy() if changed else best
-        for i, choice in changed.items():
-            chosen[i] = words[i][choice][1]
-        out.append((top - loss, np.frombuffer(b"".join(chosen), np.int32)))
-    return out
+    raw = [b" " + t.encode("utf-8", "surrogatepass") if t else b"" for t in texts]
+    joined = b"".join(raw)
+    data = np.frombuffer(joined, np.uint8)
+    text_edge = np.concatenate(([0], np.cumsum([len(r) for r in raw])))
+    # Words start where white space starts, and where texts start.
+    opens = data == 32
+    opens[1:] &= data[:-1] != 32
+    opens[text_edge[:-1][np.diff(text_edge) > 0]] = True
+    start = np.flatnonzero(opens)
+    end = np.append(start[1:], len(data)) if len(start) else start
+    _, first, word = np.unique(Digests(data).of(start, end), return_index=True, return_inverse=True)
+    different = [joined[a:b] for a, b in zip(start[first].tolist(), end[first].tolist())]
+    words = _segment_words(different, pieces)
+    count = np.diff(words.edge)[word]
+    edge = np.concatenate(([0], np.cumsum(count)))
+    ids = words.ids[np.arange(edge[-1]) + np.repeat(words.edge[word] - edge[:-1], count)]
+    of_text = np.searchsorted(start, text_edge)
+    for a, b in zip(of_text[:-1], of_text[1:]):
+        score, best = float(words.score[word[a:b]].sum()), ids[edge[a] : edge[b]]
+        out = [(score, best)]
+        if n > 1 and b > a:
+            # Only the n - 1 words whose second best segmentation costs least can differ.
+            loss = words.second[word[a:b]]
+            places = a + np.sort(np.argpartition(loss, min(n - 1, b - a) - 1)[: n - 1])
+            options = [best_segmentations(different[word[i]], pieces, n)[1] for i in places]
+            for total, choice in _exchanges(options, n):
+                if any(choice):
+                    parts, at = [], edge[a]
+                    for i, option, c in zip(places, options, choice):
+                        parts += [ids[at : edge[i]], np.frombuffer(option[c][1], np.int32)]
+                        at = edge[i + 1]
+                    out.append((score - total, np.concatenate([*parts, ids[at : edge[b]]])))
+        yield out
 
 
 def decode_ids(ids: Sequence[int], pieces: Pieces) -> str:
@@ -199,12 +306,14 @@ def encode(docs: DataFrame, pieces: Pieces, text: str = "text", n: int = 1) -> D
     @F.arrow_udf("array<struct<score: double, ids: array<int>>>")
     def segment(texts: pa.Array) -> pa.Array:
         known, scores, sizes, found, each = shared.value, [], [0], [], [0]
-        for value in texts:
-            for score, ids in encode_text(value.as_py(), known, n):
-                scores.append(score)
-                found.append(ids)
-                sizes.append(sizes[-1] + len(ids))
-            each.append(len(scores))
+        values = texts.to_pylist()
+        for part in text_slices(values, SLICE):
+            for best in encode_texts(values[part], known, n):
+                for score, ids in best:
+                    scores.append(score)
+                    found.append(ids)
+                    sizes.append(sizes[-1] + len(ids))
+                each.append(len(scores))
         flat = pa.array(np.concatenate(found) if found else np.zeros(0, np.int32))
         both = pa.StructArray.from_arrays([pa.array(scores, pa.float64()), pa.ListArray.from_arrays(pa.array(sizes, pa.int32()), flat)], ["score", "ids"])
         return pa.ListArray.from_arrays(pa.array(each, pa.int32()), both)

@@ -26,35 +26,11 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventloom.llm.text_hashing import mixed, text_slices
+from eventloom.llm.text_hashing import Digests, mixed, text_slices
 from eventloom.session import materialize
 
 GRAM = 32
 PIECE = 1 << 21  # bytes hashed at a time
-_ODD = 0x9E3779B97F4A7C15
-_BYTES = np.random.default_rng(400).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-
-
-def _powers(base: int, n: int) -> np.ndarray:
-    out = np.full(n, base, np.uint64)
-    out[0] = 1
-    return np.multiply.accumulate(out)
-
-
-class Digests:
-    """Digests of any substrings of some bytes, each from two sums over all bytes before a place."""
-
-    up, down = np.zeros(0, np.uint64), np.zeros(0, np.uint64)
-
-    def __init__(self, data: np.ndarray):
-        if len(data) > len(Digests.up):
-            n = max(len(data) + 1, 2 * PIECE)
-            Digests.up, Digests.down = _powers(_ODD, n), _powers(pow(_ODD, -1, 2**64), n)
-        self.sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(_BYTES[data] * self.up[: len(data)], out=self.sums[1:])
-
-    def of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        return mixed((self.sums[end] - self.sums[start]) * self.down[start])
 
 
 def _sliding_minimum(x: np.ndarray, width: int) -> np.ndarray:

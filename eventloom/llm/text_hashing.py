@@ -28,25 +28,33 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _powers(n: int, base: int) -> np.ndarray:
+def _powers(base: int, n: int) -> np.ndarray:
     out = np.full(n, base, np.uint64)
     out[0] = 1
     return np.multiply.accumulate(out)
 
 
-_UP = _powers(_BLOCK * 2, _ODD)
-_DOWN = _powers(_BLOCK * 2, pow(_ODD, -1, 2**64))
+class Digests:
+    """Digests of any substrings of some bytes, each from two sums over all bytes before a place."""
+
+    up, down = np.zeros(0, np.uint64), np.zeros(0, np.uint64)
+
+    def __init__(self, data: np.ndarray):
+        if len(data) > len(Digests.up):
+            n = max(len(data) + 1, 1 << 22)
+            Digests.up, Digests.down = _powers(_ODD, n), _powers(pow(_ODD, -1, 2**64), n)
+        self.sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(_LETTERS[data] * self.up[: len(data)], out=self.sums[1:])
+
+    def of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        return mixed((self.sums[end] - self.sums[start]) * self.down[start])
 
 
 def _word_block(data: np.ndarray, parts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Start and hash of each word in bytes that begin and end between words."""
-    global _UP, _DOWN
-    if len(data) >= len(_UP):  # one word longer than a block
-        _UP, _DOWN = _powers(len(data) + 1, _ODD), _powers(len(data) + 1, pow(_ODD, -1, 2**64))
     edge = np.diff(np.concatenate(([False], ~parts[data], [False])).astype(np.int8))
     start, end = np.flatnonzero(edge == 1), np.flatnonzero(edge == -1)
-    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_LETTERS[data] * _UP[: len(data)], dtype=np.uint64)))
-    return start, mixed((sums[end] - sums[start]) * _DOWN[start] + (end - start).astype(np.uint64))
+    return start, mixed(Digests(data).of(start, end) + (end - start).astype(np.uint64))
 
 
 def word_hashes(texts: Sequence[str | None], parts: np.ndarray = WHITE_SPACE) -> tuple[np.ndarray, np.ndarray]:
