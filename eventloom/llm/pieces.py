@@ -23,11 +23,12 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from eventloom.llm.text_hashing import Digests, text_slices
 
 SPACE = "▁"
-SLICE = 1 << 21  # characters encoded at a time
+SLICE = 1 << 20  # characters encoded at a time
 LONG_WORD = 256  # bytes from which a word is searched alone, so that it doesn't hold up the others
 
 #: What a segmentation scores less than the best one, and its ids as 32-bit integers.
@@ -303,22 +304,24 @@ def encode(docs: DataFrame, pieces: Pieces, text: str = "text", n: int = 1) -> D
     docs = docs.drop("segmentations")
     shared = docs.sparkSession.sparkContext.broadcast(pieces)
 
-    @F.arrow_udf("array<struct<score: double, ids: array<int>>>")
-    def segment(texts: pa.Array) -> pa.Array:
-        known, scores, sizes, found, each = shared.value, [], [0], [], [0]
-        values = texts.to_pylist()
-        for part in text_slices(values, SLICE):
-            for best in encode_texts(values[part], known, n):
-                for score, ids in best:
-                    scores.append(score)
-                    found.append(ids)
-                    sizes.append(sizes[-1] + len(ids))
-                each.append(len(scores))
-        flat = pa.array(np.concatenate(found) if found else np.zeros(0, np.int32))
-        both = pa.StructArray.from_arrays([pa.array(scores, pa.float64()), pa.ListArray.from_arrays(pa.array(sizes, pa.int32()), flat)], ["score", "ids"])
-        return pa.ListArray.from_arrays(pa.array(each, pa.int32()), both)
-
-    return docs.withColumn("segmentations", segment(F.col(text)))
+    def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = batch.column(text).to_pylist()
+            for part in text_slices(values, SLICE):  # small batches also going out
+                scores, sizes, found, each = [], [0], [np.zeros(0, np.int32)], [0]
+                for best in encode_texts(values[part], shared.value, n):
+                    for score, ids in best:
+                        scores.append(score)
+                        found.append(ids)
+                        sizes.append(sizes[-1] + len(ids))
+                    each.append(len(scores))
+                lists = pa.ListArray.from_arrays(pa.array(sizes, pa.int32()), pa.array(np.concatenate(found)))
+                both = pa.StructArray.from_arrays([pa.array(scores, pa.float64()), lists], ["score", "ids"])
+                rows = batch.slice(part.start, part.stop - part.start)
+                yield rows.append_column("segmentations", pa.ListArray.from_arrays(pa.array(each, pa.int32()), both))
+
+    added = T.ArrayType(T.StructType().add("score", "double").add("ids", "array<int>"))
+    return docs.mapInArrow(segment, T.StructType(docs.schema.fields + [T.StructField("segmentations", added)]))
 
 
 def decode(ids: Column, pieces: Pieces, like: DataFrame) -> Column:
