@@ -320,7 +320,7 @@ def encode(docs: DataFrame, pieces: Pieces, text: str = "text", n: int = 1) -> D
                 rows = batch.slice(part.start, part.stop - part.start)
                 yield rows.append_column("segmentations", pa.ListArray.from_arrays(pa.array(each, pa.int32()), both))
 
-    added = T.ArrayType(T.StructType().add("score", "double").add("ids", "array<int>"))
+    added = T.ArrayType(T.StructType().add("score", "double").add("ids", T.ArrayType(T.IntegerType())))
     return docs.mapInArrow(segment, T.StructType(docs.schema.fields + [T.StructField("segmentations", added)]))
 
 
