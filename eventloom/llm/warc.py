@@ -144,8 +144,8 @@ class WarcReader(DataSourceReader):
         from pyarrow.fs import FileSelector
 
         files, path = shared(self.folder)
-        found = files.get_file_info(FileSelector(path, recursive=False))
-        return [WarcFile(f.path) for f in sorted(found, key=lambda f: f.path) if f.path.endswith(".warc.gz")]
+        found = sorted(f.path for f in files.get_file_info(FileSelector(path, recursive=False)) if f.path.endswith(".warc.gz"))
+        return [WarcFile(f) for f in found or [""]]  # Spark asks for one partition at least
 
     def _wanted(self, row: dict) -> bool:
         for f in self.filters:
@@ -159,6 +159,8 @@ class WarcReader(DataSourceReader):
     def read(self, partition: WarcFile) -> Iterator[pa.RecordBatch]:
         kinds = {"payload_bytes": pa.int64(), "payload": pa.binary()}
         schema = pa.schema([(n, kinds.get(n, pa.string())) for n in self.names])
+        if not partition.path:
+            return
         rows, size = [], 0
         with shared(self.folder)[0].open_input_file(partition.path) as raw:
             for row in records(io.BufferedReader(raw, 1 << 20), self._wanted, "payload" in self.names):
