@@ -18,10 +18,10 @@ Field kinds:
 * ``"epoch"``: must be a JSON integer; absent or null gives 0; strings and
   fractions are ``bad_type``.
 
-Everything runs as built-in expressions over Spark's VARIANT type (one parse per
+Everything runs as built-in expressions over Spark's VARIANT type (two parses per
 value), inside whole-stage code generation; no Python runs per row. The text is
-parsed wrapped in ``[...]`` so that trailing text after the value, or a bare
-list of values, shows up as an array of the wrong length.
+parsed wrapped in ``[...]`` and again as the member of an object, so that text after
+the value, or a bare list of values, never passes for one value.
 """
 
 from __future__ import annotations
@@ -101,6 +101,8 @@ def decode_json(
     text = F.col(value).cast("string")
     df = df.withColumn("_json_w", F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))))
     w = F.col("_json_w")
+    # A bracket within the value can end the list early; it can't also end an object.
+    alone = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
     df = df.withColumn("_json_n", F.array_size(w.try_cast("array<variant>"))).withColumn(
         "_json_v", F.try_variant_get(w, "$[0]", "variant")
     )
@@ -109,7 +111,7 @@ def decode_json(
     keys = F.col("_json_keys")
 
     empty = F.col(value).isNull() | (F.length(F.col(value)) == 0)
-    valid = w.isNotNull() & (F.col("_json_n") == 1)
+    valid = w.isNotNull() & (F.col("_json_n") == 1) & alone
     df = df.withColumn("payload_null", empty | (valid & F.is_variant_null(v)))
     payload_null = F.col("payload_null")
 

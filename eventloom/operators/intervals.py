@@ -38,45 +38,9 @@ GROUP = "_group_start"
 CARRY_END = "_carry_end"
 
 
-CHUNK_WIDTH = "_chunk_width"
-ROWS_PER_CHUNK = 2_000_000  # target rows of one key in one chunk
-HOT_SAMPLE = 0.01  # fraction of rows sampled to find keys too busy for the default width
-MAX_HOT_KEYS = 100_000  # bound on the per-key width table shipped to every task
-
-
 def default_chunk(gap_us: int) -> int:
-    """Chunk width: wide enough that few groups cross chunks, small enough to split hot keys."""
-    return max(100 * gap_us, 3_600_000_000)
-
-
-def hot_key_widths(
-    rows: DataFrame,
-    keys: Sequence[str],
-    start: str,
-    chunk_us: int,
-    rows_per_chunk: int = ROWS_PER_CHUNK,
-    sample: float = HOT_SAMPLE,
-) -> DataFrame | None:
-    """Narrower chunk widths for keys whose rows would overfill a chunk of the default width.
-
-    A key's width is chosen so that one chunk holds about ``rows_per_chunk`` of
-    its rows, estimated from a sample of start times. The width only steers how
-    the scan is split; groups are exact for any width. Keys estimated above
-    ``rows_per_chunk`` rows number at most total rows / ``rows_per_chunk``;
-    the table is collected only if it has at most ``MAX_HOT_KEYS`` rows (then it
-    is broadcast), otherwise every key keeps the default width.
-    """
-    s = rows.select(*keys, start).sample(fraction=sample, seed=7)
-    est = s.groupBy(*keys).agg(
-        (F.count(F.lit(1)) / F.lit(sample)).alias("_n"), F.min(start).alias("_lo"), F.max(start).alias("_hi")
-    )
-    width = F.greatest(F.lit(1), F.floor((F.col("_hi") - F.col("_lo") + F.lit(1)) * F.lit(rows_per_chunk) / F.col("_n")))
-    hot = est.where(F.col("_n") > F.lit(rows_per_chunk)).select(*keys, width.cast("bigint").alias(CHUNK_WIDTH))
-    hot = hot.where(F.col(CHUNK_WIDTH) < F.lit(chunk_us))
-    found = hot.limit(MAX_HOT_KEYS + 1).collect()
-    if not found or len(found) > MAX_HOT_KEYS:
-        return None
-    return rows.sparkSession.createDataFrame(found, hot.schema)
+    """Chunk width: four gaps, an hour at least. Few groups cross chunks, and a busy key spreads over many."""
+    return max(4 * gap_us, 3_600_000_000)
 
 
 def mark_local_groups(
@@ -88,23 +52,15 @@ def mark_local_groups(
     chunk_us: int,
     order: Sequence[Column | str] = (),
     copies_of: str | None = None,
-    widths: DataFrame | None = None,
 ) -> DataFrame:
     """Level 1: tag each row with its chunk, local group start and the running end before it.
 
     ``order`` breaks ties of ``(start, end)``. With ``copies_of``, rows repeating
     the previous row's value of that column (identical exported copies, adjacent
     in this order) are dropped in the same pass, so no separate shuffle is spent
-    on de-duplication. ``widths`` (from ``hot_key_widths``) gives busy keys
-    narrower chunks.
+    on de-duplication.
     """
-    width = F.lit(chunk_us)
-    if widths is not None:
-        rows = rows.join(F.broadcast(widths), on=list(keys), how="left")
-        width = F.coalesce(F.col(CHUNK_WIDTH), width)
-    rows = rows.withColumn(CHUNK, F.floor(F.col(start) / width).cast("bigint"))
-    if widths is not None:
-        rows = rows.drop(CHUNK_WIDTH)
+    rows = rows.withColumn(CHUNK, F.floor(F.col(start) / F.lit(chunk_us)).cast("bigint"))
     order_cols = [F.col(start), F.col(end), *[F.col(o) if isinstance(o, str) else o for o in order]]
     w = Window.partitionBy(*keys, CHUNK).orderBy(*order_cols)
     if copies_of is not None:
@@ -183,19 +139,15 @@ def link_and_aggregate(
     order: Sequence[Column | str] = (),
     chunk_us: int | None = None,
     copies_of: str | None = None,
-    rows_per_chunk: int | None = ROWS_PER_CHUNK,
-    hot_sample: float = HOT_SAMPLE,
 ) -> DataFrame:
     """Group intervals linked within ``gap_us`` per key and aggregate each group.
 
     Returns one row per group: ``keys``, ``group_start``, ``group_end`` (smallest
     start, largest end), ``parts`` (rows merged) and one column per aggregate.
-    Keys with more than about ``rows_per_chunk`` rows get narrower chunks
-    (``None`` keeps one width for all keys).
+    Groups are the same for any ``chunk_us``; it only says how the scan is split.
     """
     chunk_us = chunk_us or default_chunk(gap_us)
-    widths = hot_key_widths(rows, keys, start, chunk_us, rows_per_chunk, hot_sample) if rows_per_chunk else None
-    marked = mark_local_groups(rows, keys, start, end, gap_us, chunk_us, order, copies_of, widths)
+    marked = mark_local_groups(rows, keys, start, end, gap_us, chunk_us, order, copies_of)
     local = marked.groupBy(*keys, CHUNK, LOCAL).agg(
         F.min(start).alias("_ls"),
         F.max(end).alias("_le"),

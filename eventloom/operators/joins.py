@@ -64,8 +64,11 @@ def interval_join(
     left_copies_of: str | None = None,
     right_copies_of: str | None = None,
     time_bounds: tuple[str, str, int, int] | None = None,
+    how: str = "inner",
 ) -> DataFrame:
-    """Inner join of ``left`` and ``right`` on ``keys`` within ``within_us`` of each other's time.
+    """Join ``left`` and ``right`` on ``keys`` within ``within_us`` of each other's time.
+
+    ``how`` is ``inner``, or ``left_semi`` or ``left_anti`` for left rows with or without a partner.
 
     ``keys`` pairs a left column with a right column; the two frames must have
     otherwise distinct column names. Times are epoch microseconds. With
@@ -100,7 +103,7 @@ def interval_join(
     on = cond[0]
     for c in [*cond[1:], band, *extra]:
         on = on & c
-    out = left.join(right, on=on, how="inner")
+    out = left.join(right, on=on, how=how)
     if bucket_us is not None:
         out = out.drop(BUCKET, "_r" + BUCKET)
     return out

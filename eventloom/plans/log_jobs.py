@@ -17,7 +17,7 @@ from eventloom.functions.time import as_timestamp
 from eventloom.operators.joins import interval_join
 from eventloom.operators.log_checks import decode_outcomes, duplicate_positions, key_payload_mismatch, late_records
 from eventloom.operators.sessions import session_cogroup, with_session_times
-from eventloom.session import fresh_dir
+from eventloom.session import fresh_dir, stored
 from eventloom.sources import event_log as log
 from eventloom.sources.event_tables import table_path
 from eventloom.sources.publish import publish_results, trace_stages
@@ -76,9 +76,9 @@ def ingest_events(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return good
 
 
-def quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Order-topic records whose value fails strict decoding, with the first reason that applies."""
-    return log.quarantined(_decoded(spark, data_dir))
+def quarantine_bad_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the order-topic records whose value fails strict decoding, with the first reason that applies."""
+    return stored(log.quarantined(_decoded(spark, data_dir)), out_dir or fresh_dir(spark, "quarantine"))
 
 
 def decode_error_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from eventloom.functions.records import json_record
 from eventloom.functions.time import MICROS_PER_DAY, as_timestamp, utc_micros
 from eventloom.operators.joins import chained_interval_join, interval_join
+from eventloom.session import fresh_dir, stored
 from eventloom.sources.event_tables import activity_events, order_source, read_table
 
 WITHIN_US = 60_000_000  # 60-second band, both ends inclusive
@@ -56,6 +57,19 @@ def order_shipment_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def unmatched_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order-created events without a shipment of their key within 60 s either way, for follow-up of stuck orders."""
+    a, b = _side(spark, data_dir, "created", "a"), _side(spark, data_dir, "shipped", "b")
+    alone = interval_join(a, b, [("a_key", "b_key")], "a_us", "b_us", WITHIN_US, BUCKET_US, "a_seq", how="left_anti")
+    return alone.select(
+        F.col("a_key").alias("key"),
+        F.col("a_seq").alias("created_seq"),
+        as_timestamp("a_us").alias("ts"),
+        F.col("a_cid").alias("correlationId"),
+        F.col("a_field").alias("someField1"),
+    )
+
+
 def shipment_invoice_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each shipment paired with every invoice of its key within 60 s either way."""
     b = _side(spark, data_dir, "shipped", "b")
@@ -101,12 +115,11 @@ def full_order_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return _matches(_order_chain(spark, data_dir)[1])
 
 
-def join_stage_trace(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Audit table of the chained join: every intermediate pair (``middle``) and final record (``final``).
+def join_stage_trace(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the audit table of the chained join: every intermediate pair (``middle``) and final record (``final``).
 
     ``record`` is the combined record as JSON with explicit nulls; someField3 is
-    null in middle rows. The pair stage is computed once and feeds both the
-    trace and the second join.
+    null in middle rows.
     """
     pairs, triples = _order_chain(spark, data_dir)
     middle = pairs.select(
@@ -123,7 +136,7 @@ def join_stage_trace(spark: SparkSession, data_dir: str) -> DataFrame:
         "key", "created_seq", "shipped_seq", "invoice_seq",
         json_record({k: k for k in ("correlationId", "someField1", "someField2", "someField3")}).alias("record"),
     )
-    return middle.unionByName(final)
+    return stored(middle.unionByName(final), out_dir or fresh_dir(spark, "join-trace"))
 
 
 def _activity_side(spark: SparkSession, data_dir: str, event_type: str, p: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventloom.operators.sessions import latest_per_source, session_cogroup, sessionize, with_session_times
+from eventloom.session import fresh_dir, stored
 from eventloom.sources.event_tables import ORDER_FIELDS, order_events, order_source
 
 GAP_US = 60_000_000  # 60-second inactivity gap, inclusive
@@ -47,13 +48,14 @@ def _order_sessions_with_counts(spark: SparkSession, data_dir: str) -> DataFrame
     return with_session_times(s)
 
 
-def order_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One combined record per key and 60-second session, incomplete sessions included.
+def order_sessions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One combined record per key and 60-second session, incomplete sessions included; written to ``out_dir``.
 
     someField1/2/3 hold the latest created/shipped/invoice value of the session
     (a later null erases an earlier value); correlationId is the latest event's.
     """
-    return _order_sessions_with_counts(spark, data_dir).select(*SESSION_COLUMNS)
+    sessions = _order_sessions_with_counts(spark, data_dir).select(*SESSION_COLUMNS)
+    return stored(sessions, out_dir or fresh_dir(spark, "order-sessions"))
 
 
 def complete_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from eventloom.functions.json import decode_json
 from eventloom.plans import matches
-from eventloom.session import fresh_dir
+from eventloom.session import fresh_dir, stored
 from eventloom.sources import event_log as log
 from eventloom.sources.event_tables import dedupe_seq, read_table
 from eventloom.sources.publish import LOG_COLUMNS, publish_events, publish_results, write_log
@@ -62,9 +62,11 @@ def event_log_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def _published_results(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    results = matches.full_order_matches(spark, data_dir)
+    """Write the combined records, then publish what is new among them by a checkpointed stream."""
+    results = stored(matches.full_order_matches(spark, data_dir), os.path.join(out_dir, "results"))
     path = os.path.join(out_dir, log.RESULT_TOPIC)
-    publish_results(results, path, log.RESULT_TOPIC)
+    new = spark.readStream.schema(results.schema).parquet(os.path.join(out_dir, "results"))
+    publish_results(new, path, log.RESULT_TOPIC, checkpoint=os.path.join(out_dir, "checkpoint")).awaitTermination()
     return spark.read.parquet(path)
 
 

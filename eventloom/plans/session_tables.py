@@ -18,7 +18,7 @@ from eventloom.operators.changelog import replay_changes, session_changelog as c
 from eventloom.operators.sessions import session_cogroup
 from eventloom.operators.stitch import merge_sessions
 from eventloom.plans import activity, orders
-from eventloom.session import fresh_dir, materialize
+from eventloom.session import fresh_dir, materialize, stored
 from eventloom.sources.event_tables import ACTIVITY_FIELDS, ORDER_FIELDS, activity_events, order_events, read_table
 
 GAP_US = orders.GAP_US
@@ -43,8 +43,10 @@ def _stitched(df: DataFrame) -> DataFrame:
     )
 
 
-def merge_session_partials(spark: SparkSession, data_dir: str, prefer: str = "earliest") -> DataFrame:
-    """Stitch partial session records from daily runs into whole sessions.
+def merge_session_partials(
+    spark: SparkSession, data_dir: str, prefer: str = "earliest", out_dir: str | None = None
+) -> DataFrame:
+    """Stitch partial session records from daily runs into whole sessions, written to ``out_dir``.
 
     Partials of a key within 60 s of each other (overlap counts) are merged,
     transitively. Each value is the first non-null one in order of
@@ -54,7 +56,7 @@ def merge_session_partials(spark: SparkSession, data_dir: str, prefer: str = "ea
     """
     order = [F.col("start_us"), F.col("load_day"), F.col("end_us")]
     s = merge_sessions(_partials(spark, data_dir), ["key"], "start_us", "end_us", GAP_US, VALUES, order, prefer)
-    return _stitched(s)
+    return stored(_stitched(s), out_dir or fresh_dir(spark, "stitched-sessions"))
 
 
 def merge_session_partials_latest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,6 +66,12 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     return os.path.join(work_root(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
 
 
+def stored(df: DataFrame, folder: str) -> DataFrame:
+    """Write a result table to a new folder and return it as read back."""
+    df.write.mode("errorifexists").parquet(folder)
+    return df.sparkSession.read.parquet(folder)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
 

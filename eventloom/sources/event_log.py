@@ -121,13 +121,10 @@ def ingest_events(decoded: DataFrame, on_error: str = "fail") -> DataFrame:
     out (see ``quarantined``).
     """
     if on_error == "fail":
-        guard = F.when(
-            F.col("reason").isNotNull(),
-            F.raise_error(
-                F.format_string("undecodable record %s/%d/%d: %s", "topic", "partition", "offset", "reason")
-            ).cast("boolean"),
-        ).otherwise(F.col("payload_null"))
-        return decoded.withColumn("payload_null", guard).select(*DECODED_COLUMNS)
+        # A condition on rows, so that no choice of columns can leave the check out.
+        error = F.format_string("undecodable record %s/%d/%d: %s", "topic", "partition", "offset", "reason")
+        sound = F.when(F.col("reason").isNull(), F.lit(True)).otherwise(F.raise_error(error).cast("boolean"))
+        return decoded.where(sound).select(*DECODED_COLUMNS)
     if on_error != "quarantine":
         raise ValueError("on_error must be 'fail' or 'quarantine'")
     return decoded.where(F.col("reason").isNull()).select(*DECODED_COLUMNS)

@@ -9,18 +9,6 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from frames import TABLES, assert_same_rows, duck, rows_of
-
-__all__ = ["TABLES", "assert_same_rows", "duck", "rows_of"]
-
-
-def data_root() -> str:
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        raise RuntimeError("TEST_DATA_DIR must name the folder holding sf0.001, sf0.01 and sf0.1")
-    return root
-
-
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     from eventloom.session import build_session
@@ -33,35 +21,3 @@ def spark(tmp_path_factory):
     s.sparkContext.setLogLevel("ERROR")
     s.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     yield s
-
-
-BASE_MS = 1_704_067_200_000  # 2024-01-01T00:00:00Z; scenario times are offsets from it
-
-ORDER_TABLE_DDL = {
-    "created_events": "seq BIGINT, key STRING, ts TIMESTAMP, correlationId STRING, someField1 STRING, timestamp BIGINT",
-    "shipped_events": "seq BIGINT, key STRING, ts TIMESTAMP, correlationId STRING, someField2 STRING, timestamp BIGINT",
-    "invoice_events": "seq BIGINT, key STRING, ts TIMESTAMP, correlationId STRING, someField3 STRING, timestamp BIGINT",
-}
-
-
-def write_order_tables(spark, folder: str, events: list[tuple]) -> str:
-    """Write the three order tables from ``(table, key, offset_ms, correlationId, field)`` rows in arrival order.
-
-    ``seq`` follows the list order; ``ts`` is the base time plus the offset.
-    """
-    import datetime as dt
-
-    rows = {t: [] for t in ORDER_TABLE_DDL}
-    for seq, (table, key, ms, cid, field) in enumerate(events, start=1):
-        ts = dt.datetime.fromtimestamp((BASE_MS + ms) / 1000, tz=dt.timezone.utc)
-        rows[table].append((seq, key, ts, cid, field, BASE_MS + ms))
-    for table, ddl in ORDER_TABLE_DDL.items():
-        spark.createDataFrame(rows[table], ddl).coalesce(1).write.parquet(os.path.join(folder, f"{table}.parquet"))
-    return folder
-
-
-def ms(ts) -> int:
-    """Scenario offset in milliseconds of a timestamp."""
-    import pandas as pd
-
-    return int(pd.Timestamp(ts).value // 1_000_000) - BASE_MS

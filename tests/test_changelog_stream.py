@@ -7,7 +7,7 @@ import os
 
 import pandas as pd
 
-from conftest import BASE_MS
+from frames import BASE_MS
 from eventloom.streaming.changelog import apply_events, session_changelog_stream
 from eventloom.streaming.common import ORDER_TABLE_SCHEMAS
 

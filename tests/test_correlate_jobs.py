@@ -7,7 +7,7 @@ import os
 import pandas as pd
 import pytest
 
-from conftest import data_root
+from frames import data_root
 from eventloom.plans import log_jobs
 
 RANK = {"created": 0, "shipped": 1, "invoiced": 2}

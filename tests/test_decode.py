@@ -8,8 +8,8 @@ import os
 import pandas as pd
 import pytest
 
-from conftest import data_root
-from eventloom.functions.json import REASONS
+from frames import data_root
+from eventloom.functions.json import REASONS, decode_json
 from eventloom.operators.log_checks import decode_outcomes
 from eventloom.plans import log_jobs
 from eventloom.sources import event_log as log
@@ -112,3 +112,19 @@ def test_outcome_counts_on_a_small_log(spark):
     c = decode_outcomes(log.decode_log(_log_of(spark, values))).toPandas()
     assert dict(zip(c.outcome, c.records)) == {"ok": 2, "null_payload": 1, "not_json": 1, "not_object": 1,
                                                "unknown_field": 1, "bad_type": 1}
+
+
+@pytest.mark.parametrize("value", ['{"correlationId":"a"}] junk', '{"correlationId":"a"}]', '{"correlationId":"a"},{}', '{"correlationId":"a"}}'])
+def test_text_after_the_payload_is_an_error(spark, value):
+    # made-up broken payloads
+    rows = spark.createDataFrame([("order-created", value)], "topic string, value string")
+    out = decode_json(rows, "value", log.ORDER_SCHEMAS, selector="topic")
+    assert out.first().reason == "not_json"
+
+
+@pytest.mark.parametrize("action", [lambda df: df.select("offset").collect(), lambda df: df.count()])
+def test_failing_mode_fails_whatever_is_selected(spark, action):
+    rows = spark.createDataFrame([("order-created", 0, 7, "{broken")], "topic string, partition int, offset long, value string")
+    rows = rows.selectExpr("*", "timestamp'2024-01-01' AS timestamp", "CAST('k' AS binary) AS key")
+    with pytest.raises(Exception, match="undecodable record order-created/0/7"):
+        action(log.ingest_events(log.decode_log(rows), on_error="fail"))

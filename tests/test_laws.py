@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from conftest import data_root
+from frames import data_root
 from eventloom.plans import activity, orders, session_tables
 
 

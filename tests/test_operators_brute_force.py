@@ -98,8 +98,7 @@ def test_sessions_with_narrow_chunks_for_busy_keys(spark, seed):
     # Keys with more than 30 rows get chunks sized for about 30 rows each.
     rows = random_events(seed)
     order = [F.col("t"), F.col("seq")]
-    s = session_cogroup(_events_df(spark, rows), ["key"], "t", GAP, FIELDS, order, id_col="cid",
-                        rows_per_chunk=30, hot_sample=1.0).toPandas()
+    s = session_cogroup(_events_df(spark, rows), ["key"], "t", GAP, FIELDS, order, id_col="cid").toPandas()
     got = {(r.key, r.start_us): (r.end_us, r.events, r.cid, r.f1, r.f2, r.f3) for r in s.itertuples()}
     assert got == brute_sessions(rows)
 
@@ -110,7 +109,7 @@ def test_changelog_matches_brute_force_and_replays(spark, seed, chunk):
     rows = random_events(seed)
     order = [F.col("t"), F.col("seq")]
     ch = session_changelog(_events_df(spark, rows), ["key"], "t", GAP, FIELDS, order, "seq", id_col="cid",
-                           chunk_us=chunk, rows_per_chunk=40, hot_sample=1.0)
+                           chunk_us=chunk)
     got = sorted((tuple(r) for r in ch.select("key", "seq", "op", "start_us", "end_us", "cid", "f1", "f2", "f3")
                   .collect()), key=str)
     assert got == brute_changelog(rows)
@@ -191,7 +190,7 @@ def test_merge_sessions_matches_brute_force(spark, seed, chunk):
         parts.append((key, s, e, None if rnd.random() < 0.3 else f"a{i}", None if rnd.random() < 0.5 else f"b{i}"))
     df = spark.createDataFrame(parts, "key STRING, s BIGINT, e BIGINT, va STRING, vb STRING")
     m = merge_sessions(df, ["key"], "s", "e", GAP, ["va", "vb"], [F.col("s"), F.col("e")], chunk_us=chunk,
-                       drop_copies=False, rows_per_chunk=25, hot_sample=1.0).toPandas()
+                       drop_copies=False).toPandas()
     got = {(r.key, r.start_us): (r.end_us, r.partials, r.va, r.vb) for r in m.itertuples()}
     assert got == brute_merge(parts, GAP)
 

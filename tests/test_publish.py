@@ -8,7 +8,7 @@ import os
 import pandas as pd
 import pytest
 
-from conftest import data_root
+from frames import data_root
 from eventloom.plans import matches, publishing
 
 FIELDS = ["correlationId", "someField1", "someField2", "someField3"]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import ms, write_order_tables
+from frames import ms, write_order_tables
 from eventloom.plans import matches, orders, session_tables
 
 C, S, I = "created_events", "shipped_events", "invoice_events"
@@ -167,7 +167,7 @@ def test_results_ignore_row_order(spark, tmp_path):
     """Rows written in reverse (seq numbers kept) give the same sessions, pairs and changelog."""
     import os
 
-    from conftest import ORDER_TABLE_DDL
+    from frames import ORDER_TABLE_DDL
 
     ev = [(C, str(k), 0, str(k), f"{k} field1") for k in range(8)]
     ev += [(S, str(k), 10000 * (k + 1), str(k), f"{k} field2") for k in range(8)]
@@ -184,3 +184,13 @@ def test_results_ignore_row_order(spark, tmp_path):
     assert rows(orders.order_sessions(spark, fwd)) == rows(orders.order_sessions(spark, rev))
     assert rows(matches.full_order_matches(spark, fwd)) == rows(matches.full_order_matches(spark, rev))
     assert rows(session_tables.session_changelog(spark, fwd)) == rows(session_tables.session_changelog(spark, rev))
+
+
+def test_orders_without_a_shipment_within_a_minute(spark, tmp_path):
+    from eventloom.plans import matches
+
+    events = [("created_events", "a", 0, "a", "x"), ("shipped_events", "a", 60_000, "a", "y")]
+    events += [("created_events", "b", 0, "b", "x"), ("shipped_events", "b", 60_001, "b", "y")]
+    events += [("created_events", "c", 90_000, "c", "x"), ("shipped_events", "c", 30_000, "c", "y"), ("created_events", "d", 5, None, None)]
+    found = matches.unmatched_orders(spark, write_order_tables(spark, str(tmp_path), events)).collect()
+    assert sorted((r.key, ms(r.ts)) for r in found) == [("b", 0), ("d", 5)]
