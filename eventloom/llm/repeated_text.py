@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventloom.llm.text_hashing import Digests, mixed, text_slices
-from eventloom.session import materialize
+from eventloom.session import fresh_dir, stored
 
 GRAM = 32
 PIECE = 1 << 21  # bytes hashed at a time
@@ -138,14 +138,16 @@ def remove_repeated_text(docs: DataFrame, key: str = "doc_id", text: str = "text
     The digest is that of the remaining bytes; a character cut in half is missing from the text left.
     """
     kind = dict(docs.dtypes)[key]
-    runs = materialize(suffix_runs(docs, key, text, length))
+    # Written as tables, whose columns of numbers take a fraction of the room that rows would.
+    keep = lambda rows: stored(rows, fresh_dir(docs.sparkSession, "repeated-text"))
+    runs = keep(suffix_runs(docs, key, text, length))
     contents = runs.groupBy("bucket", "content").agg(F.count("*").alias("copies"), F.min(F.struct("id", "start", "n")).alias("run"))
-    contents = materialize(contents)
+    contents = keep(contents)
     # Buckets with different contents, one of them single: parts of these may be repeated.
     mixed_ = contents.groupBy("bucket").agg(F.count("*").alias("kinds"), F.min("copies").alias("least")).where("kinds > 1 and least = 1")
     partly = contents.join(mixed_, "bucket").select("run.*", (F.col("copies") == 1).alias("open"))
     partly = partly.groupBy("id").agg(F.collect_list(F.struct("start", "n", "open")).alias("runs")).withColumnRenamed("id", key)
-    suffixes = materialize(_suffix_digests(docs.select(key, text).join(partly, key), key, text, length))
+    suffixes = keep(_suffix_digests(docs.select(key, text).join(partly, key), key, text, length))
     twice = suffixes.groupBy("digest").agg(F.count("*").alias("times")).where("times > 1")
     single = suffixes.where("open").join(twice, "digest", "left_semi").select("id", "start", F.lit(1).alias("n"))
 
