@@ -106,14 +106,22 @@ def _suffix_digests(docs: DataFrame, key: str, text: str, length: int) -> DataFr
     """One row per suffix in ``runs`` of each document: its digest, document and place, and whether it is in question."""
 
     def single(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        out, rows = {c: [] for c in ("digest", "id", "start", "open")}, 0
         for batch in batches:
             for doc, value, runs in zip(batch[key], batch[text], batch["runs"]):
                 raw = np.frombuffer(value.encode("utf-8", "surrogatepass"), np.uint8)
-                out = []
-                for run in runs:
-                    digests, at = Digests(raw[run["start"] : run["start"] + run["n"] + length - 1]), np.arange(run["n"])
-                    out.append(pd.DataFrame({"digest": digests.of(at, at + length).view(np.int64), "start": run["start"] + at, "open": run["open"]}))
-                yield pd.concat(out).assign(id=doc)[["digest", "id", "start", "open"]]
+                start, n = (np.array([run[c] for run in runs]) for c in ("start", "n"))
+                at = np.repeat(start - np.cumsum(n) + n, n) + np.arange(n.sum())
+                out["digest"].append(Digests(raw).of(at, at + length).view(np.int64))
+                out["id"].append(np.full(len(at), doc))
+                out["start"].append(at)
+                out["open"].append(np.repeat([run["open"] for run in runs], n))
+                rows += len(at)
+                if rows >= 500_000:
+                    yield pd.DataFrame({c: np.concatenate(v) for c, v in out.items()})
+                    out, rows = {c: [] for c in out}, 0
+        if rows:
+            yield pd.DataFrame({c: np.concatenate(v) for c, v in out.items()})
 
     return docs.select(key, text, "runs").mapInPandas(single, f"digest long, id {dict(docs.dtypes)[key]}, start long, open boolean")
 
