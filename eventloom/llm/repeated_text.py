@@ -11,7 +11,8 @@ off at ``length`` bytes; they are put into buckets, and suffixes are compared on
 * The strings on either side of an anchor, over half of ``length``, are part of the bucket's name, so
   that text that occurs once is alone in its bucket and is never looked at again.
 * Runs with equal text are repeated as a whole. Only buckets with runs that differ in part, which are
-  those at the edges of repeated passages, have their suffixes compared one by one.
+  those at the edges of repeated passages, have their suffixes compared: in blocks of
+  neighbours by the string that all of a block share, then one by one where that string is repeated.
 
 All comparisons are aggregations of 64-bit digests. No task ever holds all copies of a passage.
 """
@@ -30,6 +31,7 @@ from eventloom.llm.text_hashing import Digests, mixed, text_slices
 from eventloom.session import fresh_dir, stored
 
 GRAM = 32
+STEP = 16  # suffixes in a block
 PIECE = 1 << 21  # bytes hashed at a time
 
 
@@ -68,7 +70,7 @@ def _joined(parts):
 
 
 def suffix_runs(docs: DataFrame, key: str, text: str, length: int) -> DataFrame:
-    """Runs of neighbouring suffixes with one anchor: bucket, document, first place, count and a digest of their text."""
+    """Runs of neighbouring suffixes with one anchor: bucket, digest of their text, document, first place, count, distance to the anchor."""
     half = (length - GRAM) // 2
 
     def runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -96,34 +98,49 @@ def suffix_runs(docs: DataFrame, key: str, text: str, length: int) -> DataFrame:
                 where = part[first]
                 yield pd.DataFrame({
                     "bucket": (bucket ^ is_left.astype(np.uint64)).view(np.int64), "content": content.view(np.int64), "id": ids[owner[where]],
-                    "start": begin[where] + first - edge[where], "n": last - first,
+                    "start": begin[where] + first - edge[where], "n": last - first, "ahead": a - first,
                 })
 
-    return docs.select(key, text).mapInPandas(runs, f"bucket long, content long, id {dict(docs.dtypes)[key]}, start long, n int")
+    return docs.select(key, text).mapInPandas(runs, f"bucket long, content long, id {dict(docs.dtypes)[key]}, start long, n int, ahead int")
 
 
-def _suffix_digests(docs: DataFrame, key: str, text: str, length: int) -> DataFrame:
-    """One row per suffix in ``runs`` of each document: its digest, document and place, and whether it is in question."""
+def _suffix_blocks(docs: DataFrame, key: str, text: str, length: int) -> DataFrame:
+    """The suffixes in ``runs`` of each document, in blocks of up to ``STEP`` neighbours.
 
-    def single(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        out, rows = {c: [] for c in ("digest", "id", "start", "open")}, 0
+    Per block: a digest of the string that all its suffixes share, document, first place, whether the
+    suffixes are in question, and their digests. Blocks are cut at fixed distances to the anchor, so
+    equal suffixes lie in blocks that share the same string.
+    """
+    half = (length - GRAM) // 2
+
+    def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        out, rows = {c: [] for c in ("shared", "id", "start", "open", "digests")}, 0
         for batch in batches:
             for doc, value, runs in zip(batch[key], batch[text], batch["runs"]):
-                raw = np.frombuffer(value.encode("utf-8", "surrogatepass"), np.uint8)
-                start, n = (np.array([run[c] for run in runs]) for c in ("start", "n"))
+                known = Digests(np.frombuffer(value.encode("utf-8", "surrogatepass"), np.uint8))
+                start, n, ahead = (np.array([run[c] for run in runs]) for c in ("start", "n", "ahead"))
                 at = np.repeat(start - np.cumsum(n) + n, n) + np.arange(n.sum())
-                out["digest"].append(Digests(raw).of(at, at + length).view(np.int64))
-                out["id"].append(np.full(len(at), doc))
-                out["start"].append(at)
-                out["open"].append(np.repeat([run["open"] for run in runs], n))
+                anchor, run = np.repeat(start + ahead, n), np.repeat(np.arange(len(n)), n)
+                nearest = (anchor - at - half - 1) // STEP * STEP + half + 1  # the distance at which the block ends
+                first = np.flatnonzero(np.concatenate(([True], (nearest[1:] != nearest[:-1]) | (run[1:] != run[:-1]))))
+                begin = anchor[first] - nearest[first]
+                out["shared"].append(known.of(begin, begin + length - STEP + 1).view(np.int64))
+                out["id"].append(np.full(len(first), doc))
+                out["start"].append(at[first])
+                out["open"].append(np.array([run["open"] for run in runs])[run[first]])
+                out["digests"] += np.split(known.of(at, at + length).view(np.int64), first[1:])
                 rows += len(at)
                 if rows >= 500_000:
-                    yield pd.DataFrame({c: np.concatenate(v) for c, v in out.items()})
+                    yield _frame(out)
                     out, rows = {c: [] for c in out}, 0
         if rows:
-            yield pd.DataFrame({c: np.concatenate(v) for c, v in out.items()})
+            yield _frame(out)
+
+    def _frame(out: dict[str, list]) -> pd.DataFrame:
+        return pd.DataFrame({c: v if c == "digests" else np.concatenate(v) for c, v in out.items()})
 
-    return docs.select(key, text, "runs").mapInPandas(single, f"digest long, id {dict(docs.dtypes)[key]}, start long, open boolean")
+    columns = f"shared long, id {dict(docs.dtypes)[key]}, start long, open boolean, digests array<long>"
+    return docs.select(key, text, "runs").mapInPandas(blocks, columns)
 
 
 def _cut(text: str | None, runs, length: int) -> tuple[int, int, int, str, str]:
@@ -149,13 +166,17 @@ def remove_repeated_text(docs: DataFrame, key: str = "doc_id", text: str = "text
     # Written as tables, whose columns of numbers take a fraction of the room that rows would.
     keep = lambda rows: stored(rows, fresh_dir(docs.sparkSession, "repeated-text"))
     runs = keep(suffix_runs(docs, key, text, length))
-    contents = runs.groupBy("bucket", "content").agg(F.count("*").alias("copies"), F.min(F.struct("id", "start", "n")).alias("run"))
+    contents = runs.groupBy("bucket", "content").agg(F.count("*").alias("copies"), F.min(F.struct("id", "start", "n", "ahead")).alias("run"))
     contents = keep(contents)
     # Buckets with different contents, one of them single: parts of these may be repeated.
     mixed_ = contents.groupBy("bucket").agg(F.count("*").alias("kinds"), F.min("copies").alias("least")).where("kinds > 1 and least = 1")
     partly = contents.join(mixed_, "bucket").select("run.*", (F.col("copies") == 1).alias("open"))
-    partly = partly.groupBy("id").agg(F.collect_list(F.struct("start", "n", "open")).alias("runs")).withColumnRenamed("id", key)
-    suffixes = keep(_suffix_digests(docs.select(key, text).join(partly, key), key, text, length))
+    partly = partly.groupBy("id").agg(F.collect_list(F.struct("start", "n", "ahead", "open")).alias("runs")).withColumnRenamed("id", key)
+    blocks = keep(_suffix_blocks(docs.select(key, text).join(partly, key), key, text, length))
+    # A suffix can only be repeated if what its block shares is; that leaves few blocks to take apart.
+    again = blocks.groupBy("shared").agg(F.count("*").alias("times")).where("times > 1")
+    suffixes = blocks.join(again, "shared", "left_semi").select("id", "start", "open", F.posexplode("digests").alias("i", "digest"))
+    suffixes = keep(suffixes.select("digest", "id", (F.col("start") + F.col("i")).alias("start"), "open"))
     twice = suffixes.groupBy("digest").agg(F.count("*").alias("times")).where("times > 1")
     single = suffixes.where("open").join(twice, "digest", "left_semi").select("id", "start", F.lit(1).alias("n"))
 
