@@ -9,32 +9,35 @@ A payload decodes under these rules:
 * its names must all belong to the schema - else ``unknown_field``;
 * field types must fit - else ``bad_type``.
 
-Field kinds:
+Of a repeated name, the last value counts. Field kinds:
 
 * ``"id"``: a string is kept, a number becomes its JSON text, null stays null;
   anything else is ``bad_type``;
 * ``"text"``: a string is kept byte for byte; any other non-null JSON becomes its
-  compact JSON text;
+  JSON text without white space outside strings. Fractions inside an object or a
+  list are written anew (``1.50`` as ``1.5``), members keep their order;
 * ``"epoch"``: must be a JSON integer; absent or null gives 0; strings and
   fractions are ``bad_type``.
 
-Everything runs as built-in expressions over Spark's VARIANT type (two parses per
-value), inside whole-stage code generation; no Python runs per row. The text is
-parsed wrapped in ``[...]`` and again as the member of an object, so that text after
-the value, or a bare list of values, never passes for one value.
+Everything runs as built-in expressions; no Python runs per row. The text is parsed
+wrapped in ``[...]`` and again as the member of an object, so that text after the
+value, or a bare list of values, never passes for one value.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType, VariantType
 
 REASONS = ("not_json", "not_object", "unknown_field", "bad_type")
 
-_NUMBER_TYPES = ("BIGINT", "DOUBLE", "FLOAT")
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 @dataclass(frozen=True)
@@ -46,38 +49,30 @@ class JsonField:
     kind: str
 
 
-def _path(name: str) -> str:
-    return name if name.isidentifier() else f'["{name}"]'
+def _number_as_written(text: Column, name: str, value: Column) -> Column:
+    """The number that member ``name`` holds, as ``text`` writes it: parsing turns 1.50 into 1.5."""
+    written = F.regexp_extract_all(text, F.lit(rf'"\Q{name}\E"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
+    same = F.filter(written, lambda n: n.try_cast("double") == value.try_cast("double"))
+    return F.coalesce(F.try_element_at(same, F.lit(-1)), value)
 
 
-def _is_number(t: Column) -> Column:
-    return t.isin(*_NUMBER_TYPES) | t.startswith("DECIMAL")
+def _value_and_bad(text: Column, name: str, kind: str) -> tuple[Column, Column]:
+    """(value, is_bad_type) of member ``name``.
 
-
-def _slug(name: str) -> str:
-    return "".join(c if c.isalnum() else "_" for c in name)
-
-
-def _value_and_bad(x: Column, t: Column, kind: str) -> tuple[Column, Column]:
-    """(value, is_bad_type) of one extracted field ``x`` of variant type name ``t``.
-
-    ``t`` is STRING, BIGINT, DECIMAL(p,s), OBJECT<...> and so on; VOID for a
-    JSON null; null when the field is absent.
+    Its type is STRING, BIGINT, DECIMAL(p,s), OBJECT<...> and so on, VOID for a JSON null, and null
+    for an absent member and for an object that repeats a name.
     """
-    as_text = F.to_json(x)
-    as_string = F.try_variant_get(x, "$", "string")
+    value, kind_found = F.col("_json_texts")[name], F.col("_json_types")[name]
+    fraction = F.coalesce(kind_found.startswith("DECIMAL") | kind_found.isin("DOUBLE", "FLOAT"), F.lit(False))
+    as_text = F.when(fraction, _number_as_written(text, name, value)).otherwise(value)
     if kind == "id":
-        val = F.when(t == "STRING", as_string).when(_is_number(t), as_text)
-        bad = t.isNotNull() & ~t.isin("STRING", "VOID") & ~_is_number(t)
-    elif kind == "text":
-        val = F.when(t == "STRING", as_string).when(t.isNotNull() & (t != "VOID"), as_text)
-        bad = F.lit(False)
-    elif kind == "epoch":
-        val = F.when(t == "BIGINT", F.try_variant_get(x, "$", "bigint")).otherwise(F.lit(0).cast("bigint"))
-        bad = t.isNotNull() & ~t.isin("BIGINT", "VOID")
-    else:
-        raise ValueError(f"unknown field kind {kind!r}")
-    return val, bad
+        return as_text, value.isNotNull() & ~fraction & ~F.coalesce(kind_found.isin("STRING", "BIGINT"), F.lit(False))
+    if kind == "text":
+        return as_text, F.lit(False)
+    if kind == "epoch":
+        whole = F.coalesce(kind_found == "BIGINT", F.lit(False))
+        return F.when(whole, value.try_cast("bigint")).otherwise(F.lit(0).cast("bigint")), value.isNotNull() & ~whole
+    raise ValueError(f"unknown field kind {kind!r}")
 
 
 def decode_json(
@@ -93,41 +88,31 @@ def decode_json(
     schema. Output fields are null when the payload is null or fails, and for
     rows whose schema lacks them.
 
-    Work is staged in columns so that each value is parsed once and each JSON
-    field is extracted and typed once, whatever the number of schemas; the
-    per-schema choices are then cheap selections among finished columns, which
-    keeps every generated method small.
+    Work is staged in columns so that each value is parsed once for all schemas;
+    the per-schema choices are then cheap selections among finished columns.
     """
     text = F.col(value).cast("string")
-    df = df.withColumn("_json_w", F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))))
-    w = F.col("_json_w")
+    names = sorted({f.name for sch in schemas.values() for f in sch})
+    members = lambda kind: F.from_json(text, StructType([StructField(n, kind) for n in names]), _STRICT)
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", _STRICT)
     # A bracket within the value can end the list early; it can't also end an object.
-    alone = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
-    df = df.withColumn("_json_n", F.array_size(w.try_cast("array<variant>"))).withColumn(
-        "_json_v", F.try_variant_get(w, "$[0]", "variant")
-    )
-    v = F.col("_json_v")
-    df = df.withColumn("_json_keys", F.map_keys(v.try_cast("map<string,variant>")))
-    keys = F.col("_json_keys")
+    whole = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "v string, bad string", _STRICT | {"columnNameOfCorruptRecord": "bad"})
+    df = df.withColumns({"_json_list": listed, "_json_bad": whole["bad"], "_json_keys": F.json_object_keys(text)})
+    df = df.withColumns({"_json_texts": members(StringType()), "_json_typed": members(VariantType())})
+    types = F.struct(*(F.schema_of_variant(F.col("_json_typed")[n]).alias(n) for n in names))
+    df = df.withColumn("_json_types", types)
 
     empty = F.col(value).isNull() | (F.length(F.col(value)) == 0)
-    valid = w.isNotNull() & (F.col("_json_n") == 1) & alone
-    df = df.withColumn("payload_null", empty | (valid & F.is_variant_null(v)))
+    valid = F.coalesce(F.size("_json_list") == 1, F.lit(False)) & F.col("_json_bad").isNull()
+    df = df.withColumn("payload_null", empty | (valid & F.get("_json_list", F.lit(0)).isNull()))
     payload_null = F.col("payload_null")
 
-    # Each (field, kind) of any schema: extract, type, then value and bad-type flag.
-    temps = ["_json_w", "_json_n", "_json_v", "_json_keys"]
-    fields = {(f.name, f.kind) for sch in schemas.values() for f in sch}
-    for name in sorted({n for n, _ in fields}):
-        x, t = f"_jx_{_slug(name)}", f"_jt_{_slug(name)}"
-        df = df.withColumn(x, F.try_variant_get(v, f"$.{_path(name)}", "variant"))
-        df = df.withColumn(t, F.schema_of_variant(F.col(x)))
-        temps += [x, t]
-    for name, kind in sorted(fields):
-        val, bad = _value_and_bad(F.col(f"_jx_{_slug(name)}"), F.col(f"_jt_{_slug(name)}"), kind)
-        vcol, bcol = f"_jv_{_slug(name)}_{kind}", f"_jb_{_slug(name)}_{kind}"
-        df = df.withColumn(vcol, val).withColumn(bcol, bad)
-        temps += [vcol, bcol]
+    temps = ["_json_list", "_json_bad", "_json_keys", "_json_texts", "_json_typed", "_json_types"]
+    column = {}
+    for i, (name, kind) in enumerate(sorted({(f.name, f.kind) for sch in schemas.values() for f in sch})):
+        column[name, kind] = f"_json_value_{i}", f"_json_misfit_{i}"
+        df = df.withColumns(dict(zip(column[name, kind], _value_and_bad(text, name, kind))))
+        temps += column[name, kind]
 
     def per_schema(build):
         if selector is None:
@@ -140,34 +125,20 @@ def decode_json(
         return expr
 
     allowed = per_schema(lambda sch: F.array(*[F.lit(f.name) for f in sch]))
-    unknown = F.size(F.array_except(keys, allowed)) > 0
-    bad_type = per_schema(
-        lambda sch: _or([F.col(f"_jb_{_slug(f.name)}_{f.kind}") for f in sch]) if sch else F.lit(False)
-    )
+    unknown = F.size(F.array_except("_json_keys", allowed)) > 0
+    bad_type = per_schema(lambda sch: reduce(or_, (F.col(column[f.name, f.kind][1]) for f in sch), F.lit(False)))
     reason = (
         F.when(payload_null, F.lit(None).cast("string"))
         .when(~valid, F.lit("not_json"))
-        .when(keys.isNull(), F.lit("not_object"))
+        .when(F.col("_json_keys").isNull(), F.lit("not_object"))
         .when(unknown, F.lit("unknown_field"))
         .when(bad_type, F.lit("bad_type"))
     )
     df = df.withColumn("reason", reason)
-    outs = []
-    for sch in schemas.values():
-        for f in sch:
-            if f.out not in outs:
-                outs.append(f.out)
     ok = F.col("reason").isNull() & ~payload_null
-    for out in outs:
+    for out in dict.fromkeys(f.out for sch in schemas.values() for f in sch):
         def build(sch, out=out):
-            fs = [f for f in sch if f.out == out]
-            return F.col(f"_jv_{_slug(fs[0].name)}_{fs[0].kind}") if fs else F.lit(None)
+            found = [f for f in sch if f.out == out]
+            return F.col(column[found[0].name, found[0].kind][0]) if found else F.lit(None)
         df = df.withColumn(out, F.when(ok, per_schema(build)))
     return df.drop(*temps)
-
-
-def _or(cols: list[Column]) -> Column:
-    out = cols[0]
-    for c in cols[1:]:
-        out = out | c
-    return out

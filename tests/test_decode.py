@@ -43,6 +43,15 @@ CASES = [
     (b'{"correlationId":"1","timestamp":1} trailing', "not_json", None, None, None),
     (b'{"correlationId":null,"someField1":null,"timestamp":null}', "ok", None, None, 0),
     (b'{"timestamp":12345678901234567890}', "bad_type", None, None, None),
+    (b'{"correlationId":"first","correlationId":"last"}', "ok", "last", None, 0),
+    (b'{"someField1":{"a":1,"a":2},"correlationId":"1"}', "ok", "1", '{"a":1,"a":2}', 0),
+    (b'{"correlationId":1.0}', "ok", "1.0", None, 0),
+    (b'{"correlationId":1.50,"someField1":1E2}', "ok", "1.50", "1E2", 0),
+    (b'{"correlationId":12345678901234567890}', "ok", "12345678901234567890", None, 0),
+    (b'{"someField1":{"b":1,"a":2}}', "ok", None, '{"b":1,"a":2}', 0),
+    (b'{"someField1":"{ \\"kept\\" : 1 }"}', "ok", None, '{ "kept" : 1 }', 0),
+    (b'{"timestamp":1.0}', "bad_type", None, None, None),
+    (b'{"correlationId":NaN}', "not_json", None, None, None),
 ]
 
 
