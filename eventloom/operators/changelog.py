@@ -15,7 +15,7 @@ chunk by a window, and across chunks from one summary row per local group, so
 no task holds all events of a hot key.
 
 ``replay_changes`` materialises the table a changelog describes: per row name
-the change with the largest sequence number decides. It is a plain hash
+the change with the largest sequence number decides. It is one
 aggregation, so copies of a change and file order do not matter.
 """
 
@@ -74,6 +74,9 @@ def session_changelog(
         run = F.max(s if cond is None else F.when(cond, s)).over(upto)
         rows = rows.withColumn(f"_run_{name}", F.when(run["g"] == F.col(LOCAL), run.dropFields("g")))
 
+    # The windowed rows feed the summary below and the changes themselves.
+    rows = materialize(rows)
+
     # One row per local group with its full state; then the global group and
     # the state carried in from earlier local groups of the same session.
     local = rows.groupBy(*keys, CHUNK, LOCAL).agg(

@@ -28,6 +28,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventloom.session import materialize
+
 BUCKET = "_band_bucket"
 
 
@@ -118,18 +120,22 @@ def chained_interval_join(
     within_us: int,
     bucket_us: int | None = None,
     copies_of: tuple[str | None, str | None, str | None] = (None, None, None),
+    store_pairs: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
     """Two chained interval joins: ``first`` with ``second``, then each pair with ``third``.
 
     A joined pair's time is the later of its two times (``pair_us``), and the
     second band is centred on it, so a third event may lie up to ``2 x within``
     after the first one. Returns ``(pairs, triples)``; triples carry ``pair_us``.
+    ``store_pairs`` computes the pairs once, for callers that use both results.
     """
     pairs = interval_join(
         first, second, [(k1, k2) for k1, k2, _ in keys], times[0], times[1], within_us, bucket_us,
         copies_of[0], copies_of[1],
     )
     pairs = pairs.withColumn("pair_us", F.greatest(F.col(times[0]), F.col(times[1])))
+    if store_pairs:
+        pairs = materialize(pairs)
     triples = interval_join(
         pairs, third, [(k1, k3) for k1, _, k3 in keys], "pair_us", times[2], within_us, bucket_us,
         None, copies_of[2],

@@ -86,13 +86,13 @@ def shipment_invoice_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _order_chain(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def _order_chain(spark: SparkSession, data_dir: str, store_pairs: bool = False) -> tuple[DataFrame, DataFrame]:
     a = _side(spark, data_dir, "created", "a")
     b = _side(spark, data_dir, "shipped", "b")
     c = _side(spark, data_dir, "invoiced", "c")
     return chained_interval_join(
         a, b, c, [("a_key", "b_key", "c_key")], ("a_us", "b_us", "c_us"), WITHIN_US, BUCKET_US,
-        ("a_seq", "b_seq", "c_seq"),
+        ("a_seq", "b_seq", "c_seq"), store_pairs,
     )
 
 
@@ -121,7 +121,7 @@ def join_stage_trace(spark: SparkSession, data_dir: str, out_dir: str | None = N
     ``record`` is the combined record as JSON with explicit nulls; someField3 is
     null in middle rows.
     """
-    pairs, triples = _order_chain(spark, data_dir)
+    pairs, triples = _order_chain(spark, data_dir, store_pairs=True)
     middle = pairs.select(
         F.lit("middle").alias("stage"),
         F.col("a_key").alias("key"),
