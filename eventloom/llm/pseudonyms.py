@@ -18,7 +18,18 @@ from pyspark.sql import functions as F
 ROUNDS = 8  # even, so that the two halves end up in their places
 
 # Every alternative starts at a boundary and has no nested repetition, so that matching stays linear.
-SECRET = r"(?i:(?<=password=)|(?<=passwd=)|(?<=secret=)|(?<=token=)|(?<=token = \x22)|(?<=key = \x22)|(?<=api_key=))[^\s\x22]{6,200}+"
+# A secret is matched with its name, which stays. In quotes it can hold spaces; without, plain words after
+# "token:" or "key =" are prose or code.
+ASSIGNED = r"[\x22']?[ \t]*+[:=]{1,2}+>?[ \t]*+"
+QUOTED = r"(?:\x22(?:[^\x22\\\r\n]|\\.){6,}+(?=\x22)|'(?:[^'\\\r\n]|\\.){6,}+(?=')|[\x22'][^\s\x22'][^\s\x22]{5,}+)"
+UNQUOTED = r"[^\s\x22'][^\s\x22]{5,}+"
+PLAIN_WORD = r"[\p{L}_.]{1,30}+(?:[\s,;:!?()\[\]{}<>]|$)"
+SECRET = (
+    rf"(?i:(?:passw(?:or)?d|secret|token|key){ASSIGNED}{QUOTED}"
+    rf"|(?:passw(?:or)?d|(?:api|access|secret|private)[_ -]?key){ASSIGNED}{UNQUOTED}"
+    rf"|(?:secret|token)(?:=|{ASSIGNED}(?!{PLAIN_WORD})){UNQUOTED}"
+    rf"|key{ASSIGNED}(?=[a-z_+/-]*+[0-9])(?=[\w+/.-]{{16}}){UNQUOTED})"
+)
 ACCESS_KEY = r"(?<![A-Za-z0-9])(?:AKIA|ASIA)[0-9A-Z]{16}(?![A-Za-z0-9])"
 EMAIL = r"(?<![\w.%+-])[\w.%+-]{1,64}+@[A-Za-z0-9-]{1,63}+(?:\.[A-Za-z0-9-]{1,63}+){1,8}"
 IP = r"(?<![\w.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![\w]|\.[0-9])"
@@ -95,7 +106,7 @@ def pseudonym(match: Column, key: str) -> Column:
         .when(whole(DATE), F.coalesce(*dates, match))
         .when(whole(PHONE), F.concat(country, _in_format(rest, _digits(F.regexp_replace(rest, "[^0-9]", ""), key, "phone"))))
         .when(whole(CARD), F.when(_luhn_sum(number, 1) % 10 == 0, _in_format(match, F.concat(payload, check.cast("string")))).otherwise(match))
-        .otherwise(F.lit("[removed]"))
+        .otherwise(F.concat(F.regexp_extract(match, f"^[^:=]*{ASSIGNED}[\\x22']?", 0), F.lit("[removed]")))
     )
 
 
@@ -103,8 +114,8 @@ def without_personal_data(text: Column, key: str) -> Column:
     """The text with every match of ``PERSONAL`` replaced. Null stays null; a text without matches is unchanged."""
     parts, matches = F.split(text, PERSONAL, -1), F.regexp_extract_all(text, F.lit(PERSONAL), F.lit(0))
     joined = F.zip_with(parts, matches, lambda part, m: F.when(m.isNull(), part).otherwise(F.concat(part, pseudonym(m, key))))
-    # Every match holds a digit, an at sign or a secret's equals sign; most texts have none of these.
-    return F.when(text.rlike("[0-9@=]"), F.array_join(joined, "")).otherwise(text)
+    # Every match holds a digit, an at sign or the colon or equals sign before a secret; many texts have none of these.
+    return F.when(text.rlike("[0-9@:=]"), F.array_join(joined, "")).otherwise(text)
 
 
 def pseudonymise(docs: DataFrame, key: str, text: str = "text") -> DataFrame:

@@ -110,6 +110,18 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert [out[i] for i in (3, 4, 5, 6, 7)] == [texts[3], "password=[removed]", None, "", texts[7]]
 
 
+def test_secrets_go_whole_in_every_spelling(spark):
+    # made-up secrets
+    long, short = "k7" * 300, "Tr0ub4dor"
+    names = ["token={}", "password={}", 'password="{}"', "password = {}", "password: {}", 'token: "{}"', "{{'secret': '{}'}}", '{{"api_key":"{}", "n": 1}}',
+             'key = "{}"', "Passwd={} next", ":password => '{}'", "aws_secret_access_key = {}"]
+    texts = [name.format(s) for name in names for s in (long, short, "q" * 1_000_000)] + ['password: "correct horse \\" staple"', f"key={long}", "password: onlyletters"]
+    kept = ["The secret: practice daily", "sorted(x, key=lambda y: y)", "Turkey: 85.000.000", "token = tokens[i]", "token=" * 100_000 + '"']
+    out = [r.text for r in pseudonyms.pseudonymise(documents(spark, texts + kept), "key").orderBy("doc_id").collect()]
+    assert out[: len(texts)] == [name.format("[removed]") for name in names for _ in range(3)] + ['password: "[removed]"', "key=[removed]", "password: [removed]"]
+    assert out[len(texts) :] == [*kept[:4], 'token=[removed]"']
+
+
 def test_permutation_hits_every_value_once(spark):
     from pyspark.sql import functions as F
 
