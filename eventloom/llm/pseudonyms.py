@@ -33,10 +33,12 @@ SECRET = (
 ACCESS_KEY = r"(?<![A-Za-z0-9])(?:AKIA|ASIA)[0-9A-Z]{16}(?![A-Za-z0-9])"
 EMAIL = r"(?<![\w.%+-])[\w.%+-]{1,64}+@[A-Za-z0-9-]{1,63}+(?:\.[A-Za-z0-9-]{1,63}+){1,8}"
 IP = r"(?<![\w.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![\w]|\.[0-9])"
-DATE = r"(?<![\w./-])(?:(?:19|20)[0-9]{2}-[0-9]{2}-[0-9]{2}|[0-9]{2}([./])[0-9]{2}\1(?:19|20)[0-9]{2})(?![\w/-]|\.[0-9])"
+DATE = r"(?<![\w./-])(?:(?:19|20)[0-9]{2}-[0-9]{2}-[0-9]{2}|[0-9]{2}([./])[0-9]{2}\1(?:19|20)[0-9]{2})(?!(?![Tt][0-9])[\w/-]|\.[0-9])"
 PHONE = r"(?<![\w+])\+[0-9]{1,3}[ .-]?(?:\([0-9]{2,4}\)|[0-9]{2,4})(?:[ .-]?[0-9]{2,4}){2,3}(?![\w])"
+# North American numbers without "+1": neither area code nor exchange starts with 0 or 1.
+NATIONAL_PHONE = r"(?<![\w+]|[0-9][./-])(?:1[ .-]?)?(?:\([2-9][0-9]{2}\)[ .-]?|[2-9][0-9]{2}[ .-])[2-9][0-9]{2}[ .-][0-9]{4}(?![\w]|[.-][0-9])"
 CARD = r"(?<![\w.])[0-9](?:[ -]?[0-9]){12,18}(?![\w])"
-PERSONAL = "|".join((SECRET, ACCESS_KEY, EMAIL, IP, DATE, PHONE, CARD))
+PERSONAL = "|".join((SECRET, ACCESS_KEY, EMAIL, IP, DATE, PHONE, NATIONAL_PHONE, CARD))
 
 # 1900-01-01 and the 73,050 days after it: 229 * 319 days, a product that a Feistel network can permute.
 FIRST_DAY, DAY_PARTS = "1900-01-01", (229, 319)
@@ -95,7 +97,7 @@ def pseudonym(match: Column, key: str) -> Column:
     part = lambda i: octets[i].cast("int")
     ip = permuted(part(0) * 256 + part(1), part(2) * 256 + part(3), (F.lit(65536), F.lit(65536)), key, "ip")
     new_ip = F.concat_ws(".", *(F.floor(ip[h] / 256).cast("string") if top else (ip[h] % 256).cast("string") for h in "ab" for top in (True, False)))
-    country = F.regexp_extract(match, r"^\+[0-9]{1,3}[ .-]|^\+[0-9]", 0)
+    country = F.regexp_extract(match, r"^\+[0-9]{1,3}[ .-]|^\+[0-9]|^1(?=[ .(-])", 0)
     rest = F.substring(match, F.length(country) + 1, F.length(match))
     payload = _digits(F.left(number, F.length(number) - 1), key, "card")
     check = (10 - _luhn_sum(payload, 0) % 10) % 10
@@ -104,7 +106,7 @@ def pseudonym(match: Column, key: str) -> Column:
         F.when(match.contains("@") & whole(EMAIL), F.concat(F.lit("user-"), F.left(F.sha2(F.concat_ws("|", F.lit(key), F.lit("mail"), F.lower(match)), 256), F.lit(20)), F.lit("@example.invalid")))
         .when(whole(IP), F.when(F.forall(octets, lambda o: o.cast("int") < 256), new_ip).otherwise(match))
         .when(whole(DATE), F.coalesce(*dates, match))
-        .when(whole(PHONE), F.concat(country, _in_format(rest, _digits(F.regexp_replace(rest, "[^0-9]", ""), key, "phone"))))
+        .when(whole(PHONE) | whole(NATIONAL_PHONE), F.concat(country, _in_format(rest, _digits(F.regexp_replace(rest, "[^0-9]", ""), key, "phone"))))
         .when(whole(CARD), F.when(_luhn_sum(number, 1) % 10 == 0, _in_format(match, F.concat(payload, check.cast("string")))).otherwise(match))
         .otherwise(F.concat(F.regexp_extract(match, f"^[^:=]*{ASSIGNED}[\\x22']?", 0), F.lit("[removed]")))
     )

@@ -122,6 +122,22 @@ def test_secrets_go_whole_in_every_spelling(spark):
     assert out[len(texts) :] == [*kept[:4], 'token=[removed]"']
 
 
+def test_dates_of_timestamps_are_replaced(spark):
+    texts = ["at 1987-05-04T10:00:00Z", "1987-05-04", "1987-05-04Test", "1987-02-30T10:00:00Z"]
+    out = [r.text for r in pseudonyms.pseudonymise(documents(spark, texts), "key").orderBy("doc_id").collect()]
+    assert out[0] == f"at {out[1]}T10:00:00Z" and out[1] != texts[1] and out[2:] == texts[2:]
+
+
+def test_national_phone_numbers_are_replaced_like_international_ones(spark):
+    # made-up phone numbers
+    texts = ["+1 (212) 555-0123", "(212) 555-0123", "212-555-0123", "1-212-555-0123", "tel:212.555.0123 212 555 0123."]
+    kept = ["(112) 555-0123", "212-155-0123", "979-212-555-0123", "212-555-0123-9", "212-555-01234", "2125550123"]
+    out = [r.text for r in pseudonyms.pseudonymise(documents(spark, texts + kept), "key").orderBy("doc_id").collect()]
+    a, b, c = re.fullmatch(r"\+1 \((\d{3})\) (\d{3})-(\d{4})", out[0]).groups()
+    assert (a, b, c) != ("212", "555", "0123")
+    assert out[1:] == [f"({a}) {b}-{c}", f"{a}-{b}-{c}", f"1-{a}-{b}-{c}", f"tel:{a}.{b}.{c} {a} {b} {c}.", *kept]
+
+
 def test_permutation_hits_every_value_once(spark):
     from pyspark.sql import functions as F
 
