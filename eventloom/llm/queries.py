@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventloom.llm import decontamination, language, near_duplicates, pieces, pseudonyms, quality, repeated_text, url_rules, vector_search, warc
+from eventloom.llm import decontamination, language, near_duplicates, pieces, pseudonyms, quality, repeated_text, set_join, url_rules, vector_search, warc
 from eventloom.session import fresh_dir
 
 URL_RULES = [
@@ -69,6 +69,11 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.withColumnRenamed("id", "doc_id")
 
 
+def similar_text_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose 4-word n-grams agree in 85 of 100, each named by its smallest id."""
+    return set_join.similar_sets(_table(spark, data_dir, "documents"), words=4, percent=85).withColumnRenamed("id", "doc_id")
+
+
 def benchmark_items_found(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every benchmark item that a document holds, at least to four fifths of its 5-word shingles."""
     found = decontamination.find_items(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
@@ -94,14 +99,13 @@ def piece_model(spark: SparkSession) -> pieces.Pieces:
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two best segmentations of every document, and whether the best one decodes to the same text."""
     model = piece_model(spark)
-    docs = pieces.encode(_table(spark, data_dir, "documents").select("doc_id", "text"), model, n=2)
-    restored = pieces.decode(F.col("segmentations")[0]["ids"], model, docs) == F.coalesce("text", F.lit(""))
-    return docs.select("doc_id", "segmentations", restored.alias("restored"))
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return pieces.encode(docs, model, n=2, check=True).drop("text")
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document is covered by 400-byte strings that also occur elsewhere, and what is left."""
-    found = repeated_text.remove_repeated_text(_table(spark, data_dir, "documents"), length=400, texts=False)
+    found = repeated_text.remove_repeated_text(_table(spark, data_dir, "documents"), length=400)
     return found.withColumnRenamed("id", "doc_id")
 
 
