@@ -41,7 +41,7 @@ def item_shingles(items: DataFrame, key: str, text: str) -> DataFrame:
                 if len(words):
                     size = min(WORDS, len(words))
                     rows.append((item, size, np.unique(shingles(words, starts, size)[0]).view(np.int64)))
-            yield pd.DataFrame(rows, columns=["item", "words", "shingles"])
+            yield pd.DataFrame(rows, columns=["item", "words", "shingles"], dtype=object)
 
     return items.select(key, text).mapInPandas(build, f"item {dict(items.dtypes)[key]}, words int, shingles array<long>")
 
@@ -81,7 +81,7 @@ def find_items(
                     hit = np.flatnonzero((bits[slot >> 3] >> (7 - (slot & 7)).astype(np.uint8)) & 1)
                     for i in np.unique(owner[hit]):
                         rows.setdefault(i, []).append(np.unique(hashes[hit][owner[hit] == i]).view(np.int64))
-                yield pd.DataFrame({"doc": [ids[i] for i in rows], "found": [np.concatenate(v) for v in rows.values()]})
+                yield pd.DataFrame([(ids[i], np.concatenate(v)) for i, v in rows.items()], columns=["doc", "found"], dtype=object)
 
     found = docs.select(key, text).mapInPandas(possible, f"doc {dict(docs.dtypes)[key]}, found array<long>")
     sized = known.withColumn("n_shingles", F.size("shingles"))

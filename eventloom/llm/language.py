@@ -7,7 +7,6 @@ machine of its own, and the language that wins most of its duels is predicted.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import combinations
@@ -30,7 +29,6 @@ FAMILIES = {
     "slavic": ("be", "bg", "cs", "hr", "mk", "pl", "ru", "sk", "sl", "sr", "uk"),
 }
 _FAMILY_OF = {code: family for family, codes in FAMILIES.items() for code in codes}
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 @dataclass
@@ -112,7 +110,7 @@ def predict_language(text: Column, model: LanguageModel) -> Column:
     @F.pandas_udf("lang_pred string, score double")
     def predict(texts: pd.Series) -> pd.DataFrame:
         out = [(UNKNOWN, 0.0)] * len(texts)
-        known = [i for i, t in enumerate(texts) if t and model.families and _LETTER.search(t)]
+        known = [i for i, t in enumerate(texts) if t and model.families and any(map(str.isalpha, t))]
         for part in text_slices([texts.iloc[i] for i in known]):
             for i, found in zip(known[part], _predict(model, [texts.iloc[i] for i in known[part]])):
                 out[i] = found

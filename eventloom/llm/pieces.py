@@ -195,7 +195,7 @@ def _steps(data: np.ndarray, after: np.ndarray, pieces: Pieces) -> dict[int, tup
 
 def _segment_words(words: list[bytes], pieces: Pieces) -> _Words:
     """The forward pass over many words at once, one position of all words after the other."""
-    sizes = np.array([len(w) for w in words])
+    sizes = np.array([len(w) for w in words], np.int64)
     short = np.flatnonzero(sizes < LONG_WORD)
     short = short[np.argsort(-sizes[short], kind="stable")]
     size = sizes[short]
@@ -295,33 +295,38 @@ def decode_ids(ids: Sequence[int], pieces: Pieces) -> str:
     return data.decode("utf-8", "replace").removeprefix(" ")
 
 
-def encode(docs: DataFrame, pieces: Pieces, text: str = "text", n: int = 1) -> DataFrame:
+def encode(docs: DataFrame, pieces: Pieces, text: str = "text", n: int = 1, check: bool = False) -> DataFrame:
     """Add ``segmentations``: the ``n`` best of each whole text, ``array<struct<score, ids>>``, best first.
 
     Null and empty texts have one segmentation without ids. A column of that name is replaced. The
-    vocabulary, whose size the model's file fixes, is sent to the executors once.
+    vocabulary, whose size the model's file fixes, is sent to the executors once. With ``check``, the
+    column ``restored`` says whether the best one decodes to the same text.
     """
-    docs = docs.drop("segmentations")
+    docs = docs.drop("segmentations", *["restored"] * check)
     shared = docs.sparkSession.sparkContext.broadcast(pieces)
 
     def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = batch.column(text).to_pylist()
             for part in text_slices(values, SLICE):  # small batches also going out
-                scores, sizes, found, each = [], [0], [np.zeros(0, np.int32)], [0]
-                for best in encode_texts(values[part], shared.value, n):
+                scores, sizes, found, each, same = [], [0], [np.zeros(0, np.int32)], [0], []
+                for value, best in zip(values[part], encode_texts(values[part], shared.value, n)):
                     for score, ids in best:
                         scores.append(score)
                         found.append(ids)
                         sizes.append(sizes[-1] + len(ids))
                     each.append(len(scores))
+                    if check:
+                        same.append(decode_ids(best[0][1], shared.value) == (value or ""))
                 lists = pa.ListArray.from_arrays(pa.array(sizes, pa.int32()), pa.array(np.concatenate(found)))
                 both = pa.StructArray.from_arrays([pa.array(scores, pa.float64()), lists], ["score", "ids"])
                 rows = batch.slice(part.start, part.stop - part.start)
-                yield rows.append_column("segmentations", pa.ListArray.from_arrays(pa.array(each, pa.int32()), both))
+                rows = rows.append_column("segmentations", pa.ListArray.from_arrays(pa.array(each, pa.int32()), both))
+                yield rows.append_column("restored", pa.array(same)) if check else rows
 
     added = T.ArrayType(T.StructType().add("score", "double").add("ids", T.ArrayType(T.IntegerType())))
-    return docs.mapInArrow(segment, T.StructType(docs.schema.fields + [T.StructField("segmentations", added)]))
+    fields = [T.StructField("segmentations", added), *[T.StructField("restored", T.BooleanType())] * check]
+    return docs.mapInArrow(segment, T.StructType(docs.schema.fields + fields))
 
 
 def decode(ids: Column, pieces: Pieces, like: DataFrame) -> Column:
