@@ -129,6 +129,18 @@ def first_nonnull(name: str, value: Column, order: Sequence[Column], last: bool
     return TwoPhase(name, fn(s).alias(name), merge, lambda c: c["v"])
 
 
+def with_group_start(rows: DataFrame, keys: Sequence[str], start: str, end: str, gap_us: int, chunk_us: int | None = None) -> DataFrame:
+    """Add ``group_start`` to each interval: the start of the group that it is linked to.
+
+    With a gap of 0 and intervals that lie apart, each row between the ends of an interval gets the
+    start of that interval, however long it is.
+    """
+    marked = materialize(mark_local_groups(rows, keys, start, end, gap_us, chunk_us or default_chunk(gap_us)))
+    local = marked.groupBy(*keys, CHUNK, LOCAL).agg(F.min(start).alias("_ls"), F.max(end).alias("_le"))
+    groups = assign_groups(local, keys, gap_us).select(*keys, CHUNK, LOCAL, F.col(GROUP).alias("group_start"))
+    return marked.join(groups, [*keys, CHUNK, LOCAL]).select(*rows.columns, "group_start")
+
+
 def link_and_aggregate(
     rows: DataFrame,
     keys: Sequence[str],

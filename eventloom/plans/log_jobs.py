@@ -180,6 +180,17 @@ def correlate_by_join(spark: SparkSession, data_dir: str, out_dir: str | None =
     return results.select(*JOIN_RESULT_COLUMNS)
 
 
+SESSION_COLUMNS = ["key", "session_start", "session_end", "correlationId", "someField1", "someField2", "someField3"]
+
+
+def event_sessions(events: DataFrame) -> DataFrame:
+    """One combined record per key and session of usable events; ties of time go by source, partition and offset."""
+    ev = events.withColumn("_us", F.unix_micros("ts")).withColumn("_rank", _source_rank())
+    order = [F.col("_us"), F.col("_rank"), F.col("partition"), F.col("offset")]
+    fields = {src: field for src, field in log.ORDER_TOPICS.values()}
+    return with_session_times(session_cogroup(ev, ["key"], "_us", GAP_US, fields, order)).select(*SESSION_COLUMNS)
+
+
 def correlate_by_session(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Whole batch session correlation of the log: one combined record per key and 60-second session.
 
@@ -192,13 +203,7 @@ def correlate_by_session(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     out_dir = out_dir or fresh_dir(spark, "correlate-session")
     ev, decoded = _usable_and_quarantine(spark, data_dir, out_dir)
-    ev = ev.withColumn("_us", F.unix_micros("ts"))
-    ev = ev.withColumn("_rank", _source_rank())
-    order = [F.col("_us"), F.col("_rank"), F.col("partition"), F.col("offset")]
-    fields = {src: field for src, field in log.ORDER_TOPICS.values()}
-    s = with_session_times(session_cogroup(ev, ["key"], "_us", GAP_US, fields, order))
-    s = s.select("key", "session_start", "session_end", "correlationId", "someField1", "someField2", "someField3")
     path = os.path.join(out_dir, "sessions")
-    s.write.mode("errorifexists").parquet(path)
+    event_sessions(ev).write.mode("errorifexists").parquet(path)
     decoded.unpersist()
     return spark.read.parquet(path)

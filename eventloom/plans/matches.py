@@ -115,6 +115,15 @@ def full_order_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return _matches(_order_chain(spark, data_dir)[1])
 
 
+def full_order_matches_with_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full matches with ``created_us``, the time of their created event."""
+    triples = _order_chain(spark, data_dir)[1]
+    return triples.select(
+        F.col("a_key").alias("key"), F.col("a_us").alias("created_us"), F.col("a_field").alias("someField1"),
+        F.col("b_field").alias("someField2"), F.col("c_field").alias("someField3"),
+    )
+
+
 def join_stage_trace(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the audit table of the chained join: every intermediate pair (``middle``) and final record (``final``).
 
