@@ -12,12 +12,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventloom.functions.json import decode_json
-from eventloom.plans import matches
+from eventloom.plans import log_jobs, matches
 from eventloom.session import fresh_dir, stored
 from eventloom.sources import event_log as log
 from eventloom.sources.event_tables import dedupe_seq, read_table
-from eventloom.sources.publish import LOG_COLUMNS, publish_events, publish_results, write_log
+from eventloom.sources.publish import LOG_COLUMNS, append_to_log, publish_events, publish_results, result_records, write_log
 
 LOG_PARTITIONS = 4  # partitions of a published topic; a record's partition is a hash of its key
 RESULT_FIELDS = ("correlationId", "someField1", "someField2", "someField3")
@@ -67,7 +66,7 @@ def _published_results(spark: SparkSession, data_dir: str, out_dir: str) -> Data
     path = os.path.join(out_dir, log.RESULT_TOPIC)
     new = spark.readStream.schema(results.schema).parquet(os.path.join(out_dir, "results"))
     publish_results(new, path, log.RESULT_TOPIC, checkpoint=os.path.join(out_dir, "checkpoint")).awaitTermination()
-    return spark.read.parquet(path)
+    return log.read_event_log(spark, path, [log.RESULT_TOPIC])
 
 
 def publish_join_results(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -80,11 +79,26 @@ def results_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Read the published result topic back with the result schema (strictly; failing on bad records)."""
     out_dir = out_dir or fresh_dir(spark, "roundtrip-results")
     published = _published_results(spark, data_dir, out_dir)
-    df = published.select(
-        F.col("key").cast("string").alias("key"), F.col("timestamp").alias("ts"), "value", "topic", "partition", "offset"
-    )
-    decoded = decode_json(df, "value", {log.RESULT_TOPIC: log.RESULT_SCHEMA})
-    guard = F.when(
-        F.col("reason").isNotNull(), F.raise_error(F.concat(F.lit("undecodable result record: "), F.col("reason")))
-    )
-    return decoded.select("key", F.coalesce(guard.cast("timestamp"), F.col("ts")).alias("ts"), *RESULT_FIELDS)
+    return _decoded_results(published).select("key", "ts", *RESULT_FIELDS)
+
+
+def _decoded_results(published: DataFrame) -> DataFrame:
+    """Records of the result topic with their fields. A record that can't be decoded fails the job."""
+    decoded = log.decode_log(published, {log.RESULT_TOPIC: log.RESULT_SCHEMA})
+    error = F.raise_error(F.concat(F.lit("undecodable result record: "), F.col("reason"))).cast("boolean")
+    return decoded.where(F.when(F.col("reason").isNull(), F.lit(True)).otherwise(error))
+
+
+def append_results_log(spark: SparkSession, data_dir: str, out_dir: str | None = None, until: str = "2026-06-16T00:00:00Z") -> DataFrame:
+    """Append the order matches of the log to a result topic in two runs, then read the topic back.
+
+    The first run publishes matches before ``until``, the second the rest. Each record has its own
+    position, so matches with equal values stay apart for every reader.
+    """
+    out_dir = out_dir or fresh_dir(spark, "append-results")
+    results, path = log_jobs.correlate_by_join(spark, data_dir, os.path.join(out_dir, "join")), os.path.join(out_dir, log.RESULT_TOPIC)
+    first = F.col("ts") < F.lit(until).cast("timestamp")
+    for run, rows in enumerate((results.where(first), results.where(~first))):
+        append_to_log(result_records(rows), path, run)
+    back = _decoded_results(log.read_event_log(spark, path, [log.RESULT_TOPIC]))
+    return back.select("partition", "offset", "ts", "key", *RESULT_FIELDS)

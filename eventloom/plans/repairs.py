@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventloom.functions.time import as_timestamp
-from eventloom.operators.deltas import new_matches
+from eventloom.operators.deltas import match_columns, new_matches
 from eventloom.operators.log_checks import late_records
 from eventloom.plans.log_jobs import GAP_US, JOIN_RESULT_COLUMNS, LATENESS_US, SESSION_COLUMNS, event_sessions
 from eventloom.session import fresh_dir, materialize, stored
@@ -22,16 +21,6 @@ def _events_with_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(events.join(late, log.POSITION, "left").withColumn("late", F.coalesce("late", F.lit(False))))
 
 
-def match_columns(triples: DataFrame) -> DataFrame:
-    """The columns of a combined record, and which of its three events were new."""
-    return triples.select(
-        F.col("a_key").alias("key"),
-        *(F.col(f"{p}_{i}").alias(f"{name}_{i}") for p, name in (("a", "created"), ("b", "shipped"), ("c", "invoice")) for i in ("partition", "offset")),
-        F.col("a_correlationId").alias("correlationId"), F.col("a_field").alias("someField1"), F.col("b_field").alias("someField2"),
-        F.col("c_field").alias("someField3"), as_timestamp(F.greatest("pair_us", "c_us")).alias("ts"), "a_new", "b_new", "c_new",
-    )
-
-
 def late_match_backfill(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write every order match that involves a late record, ready to be published after the others.
 

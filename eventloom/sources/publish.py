@@ -11,12 +11,16 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventloom.functions.records import json_record
+from eventloom.session import materialize
+from eventloom.sources.event_log import LOG_SCHEMA, RESULT_TOPIC
+from eventloom.sources.slices import read_batches, write_batch
 
+RESULT_PARTITIONS = 4  # of a result log; a record's partition is a hash of its key
 LOG_COLUMNS = ["topic", "partition", "offset", "timestamp", "key", "value"]
 
 
@@ -50,6 +54,33 @@ def publish_events(
     )
 
 
+def numbered(records: DataFrame, after: DataFrame) -> DataFrame:
+    """Give records of each log partition the offsets that follow on the largest ones in ``after``.
+
+    Offsets have no gaps. Each task counts its own records of a partition, and the counts of the tasks
+    before it are added, so no task has to hold a partition.
+    """
+    rows = records.withColumn("_task", F.spark_partition_id()).withColumn("_place", F.monotonically_increasing_id())
+    rows = materialize(rows)
+    counts = rows.groupBy("partition", "_task").agg(F.count("*").alias("_n"))
+    earlier = Window.partitionBy("partition").orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    ends = after.groupBy("partition").agg(F.max("offset").alias("_end"))
+    counts = counts.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).join(ends, "partition", "left")
+    own = F.row_number().over(Window.partitionBy("partition", "_task").orderBy("_place"))
+    rows = rows.withColumn("_own", own).join(counts, ["partition", "_task"])
+    return rows.withColumn("offset", F.coalesce("_end", F.lit(-1)) + F.col("_before") + F.col("_own")).select(*LOG_COLUMNS)
+
+
+def append_to_log(records: DataFrame, path: str, run: int) -> DataFrame:
+    """Append records to the log at ``path`` as its run ``run`` and return them as stored.
+
+    Each record gets the next offset of its partition, so any log reader finds all of them. A run that
+    was published before publishes nothing again. Later runs need larger numbers.
+    """
+    earlier = read_batches(records.sparkSession, path, LOG_SCHEMA, run)
+    return write_batch(numbered(records, earlier), path, run)
+
+
 def write_log(
     records: DataFrame,
     path: str,
@@ -90,10 +121,23 @@ def publish_results(
 
     Every record carries all four fields, nulls written explicitly, and the
     record timestamp ``ts``. A streaming ``results`` frame is published
-    continuously through a checkpointed query.
+    continuously through a checkpointed query. In a folder, records get
+    positions as a broker would give them; each micro-batch is a run of its own.
     """
+    records = result_records(results, topic)
+    if fmt == "kafka":
+        return write_log(records, path, fmt, checkpoint, options)
+    if not results.isStreaming:
+        append_to_log(records, path, 0)
+        return None
+    writer = records.writeStream.foreachBatch(lambda batch, run: append_to_log(batch, path, run) and None)
+    return writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+
+
+def result_records(results: DataFrame, topic: str = RESULT_TOPIC) -> DataFrame:
+    """Combined records as records of a result log whose positions are still open."""
     fields = {f: f for f in ("correlationId", "someField1", "someField2", "someField3")}
-    return write_log(publish_events(results, topic, "key", "ts", fields), path, fmt, checkpoint, options)
+    return publish_events(results, topic, "key", "ts", fields, partitions=RESULT_PARTITIONS)
 
 
 def trace_stages(stages: Mapping[str, DataFrame], ids: Sequence[str], record: Mapping[str, Column | str | None]) -> DataFrame:

@@ -42,12 +42,12 @@ def write_batch(rows: DataFrame, path: str, batch: int) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def batches_before(spark: SparkSession, path: str, batch: int, schema: str) -> DataFrame:
-    """The rows of the batches before ``batch``, none if there are no such batches."""
+def read_batches(spark: SparkSession, path: str, schema: str, before: int = 2**31 - 1) -> DataFrame:
+    """The rows of the batches with numbers below ``before``, none if there are no such batches."""
     found = read_if_present(spark, path)
     if found is None:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(f"{schema}, batch INT").parquet(path).where(F.col("batch") < batch).drop("batch")
+    return spark.read.schema(f"{schema}, batch INT").parquet(path).where(F.col("batch") < before).drop("batch")
 
 
 @dataclass

@@ -20,7 +20,7 @@ from eventloom.functions.time import MICROS_PER_DAY, as_timestamp
 from eventloom.operators.intervals import TwoPhase, link_and_aggregate
 from eventloom.sources.event_tables import ORDER_FIELDS
 from eventloom.sources.slices import SlicedTable
-from eventloom.streaming.common import ORDER_TABLE_SCHEMAS, file_stream, start
+from eventloom.streaming.common import FILES, ORDER_TABLE_SCHEMAS, file_stream, start
 
 VALUES = ("correlationId", *ORDER_FIELDS.values())
 _LATEST = "STRUCT<ts_us: BIGINT, seq: BIGINT, value: STRING>"
@@ -37,10 +37,10 @@ def _as_sessions(events: DataFrame) -> DataFrame:
 def merge_events(table: SlicedTable, events: DataFrame, gap_us: int) -> None:
     """Add events to the sessions in ``table``: they open, extend and join sessions.
 
-    Only slices with sessions within ``gap_us`` of an event are read and replaced.
+    Only the slices of the events and those with sessions within ``gap_us`` of one are read and replaced.
     """
     slices = events.groupBy(F.floor(F.col("ts_us") / table.width_us)).agg(F.min("ts_us"), F.max("ts_us")).collect()
-    near = table.slices_near((low - gap_us, high + gap_us) for _, low, high in slices)
+    near = {*table.slices_near((low - gap_us, high + gap_us) for _, low, high in slices), *(s for s, _, _ in slices)}
     rows = table.read(near).unionByName(_as_sessions(events))
     merged = link_and_aggregate(rows, ["key"], "start_us", "end_us", gap_us, [TwoPhase(v, F.max(v).alias(v), "max") for v in VALUES])
     merged = merged.select("key", F.col("group_start").alias("start_us"), F.col("group_end").alias("end_us"), *VALUES)
@@ -60,7 +60,7 @@ def read_current_sessions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def current_sessions_stream(
-    spark: SparkSession, folders: Mapping[str, str], table: str, checkpoint: str, gap_us: int = 60_000_000, follow: bool = False, files_per_trigger: int = 1000
+    spark: SparkSession, folders: Mapping[str, str], table: str, checkpoint: str, gap_us: int = 60_000_000, follow: bool = False, files_per_trigger: int = FILES
 ) -> StreamingQuery:
     """Keep the sessions of three event streams in the folder ``table``, readable all the time.
 

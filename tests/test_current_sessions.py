@@ -53,6 +53,9 @@ def test_slices_out_of_reach_keep_their_files(spark, tmp_path):
     merge_events(table, spark.createDataFrame([("shipped", "a", 9, 2 * DAY + 6, "x", "w")], EVENTS), GAP)
     after = table._current()
     assert [s for s in after if after[s] != before[s]] == [2]
+    merge_events(table, spark.createDataFrame([("created", "a", 10, 2 * DAY + 100 * GAP, "x", "far")], EVENTS), GAP)
+    after = table._current()
+    assert sorted(r[1] for r in stored(table)) == [5, DAY + 5, 2 * DAY + 5, 2 * DAY + 100 * GAP, 3 * DAY + 5]
     merge_events(table, spark.createDataFrame([], EVENTS), GAP)
     assert table._current() == after
 
