@@ -95,7 +95,7 @@ def covariance(rows: DataFrame, vector: str, middle: Centre) -> np.ndarray:
         for batch in batches:
             for i, products in zip(batch.i, batch.products):
                 lines[i] += products
-        yield pd.DataFrame({"i": list(lines), "products": list(lines.values())})
+        yield pd.DataFrame(list(lines.items()), columns=["i", "products"], dtype=object)
 
     # Each line of the matrix is summed up in one task, so no task or driver holds one matrix per partition.
     parts = rows.select(vector).mapInPandas(multiply, "i int, products array<double>")
