@@ -29,7 +29,7 @@ from eventloom.session import materialize
 COUNTS = 32  # groups of the points in a tree
 FAN = 16  # children of a node
 SMALL = 64  # in sets below this size, every token is a group of its own
-SLOTS = 1 << 20  # groups are ordered by how often their slot occurs
+SLOTS = 1 << 16  # groups are ordered by how often their slot occurs
 
 
 def _changed(size: np.ndarray, percent: int) -> np.ndarray:
