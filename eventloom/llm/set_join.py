@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from eventloom.llm.components import components
 from eventloom.llm.near_duplicates import shingle_sets
 from eventloom.llm.text_hashing import mixed, text_slices
-from eventloom.session import materialize
+from eventloom.session import fresh_dir, materialize, stored
 
 COUNTS = 32  # groups of the points in a tree
 FAN = 16  # children of a node
@@ -198,16 +198,20 @@ def similar_sets(docs: DataFrame, key: str = "doc_id", text: str = "text", words
     """
     kind = dict(docs.dtypes)[key]
     name = ["n_shingles", "name_a", "name_b"]
-    found = materialize(describe(docs, key, text, words, percent))
+    # Written as tables, whose columns of numbers take a fraction of the room that rows would.
+    keep = lambda rows: stored(rows, fresh_dir(docs.sparkSession, "similar-sets"))
+    found = keep(describe(docs, key, text, words, percent))
     firsts = [F.first(c).alias(c) for c in ("point", "own", "groups")]
-    distinct = materialize(found.where("n_shingles > 0 and id is not null").groupBy(*name).agg(F.min("id").alias("id"), *firsts))
+    distinct = keep(found.where("n_shingles > 0 and id is not null").groupBy(*name).agg(F.min("id").alias("id"), *firsts))
 
-    met = materialize(_rarest(distinct, percent))
+    # Most groups belong to a single text. They are dealt once, both to be counted and to be left out.
+    met = _rarest(distinct, percent).repartition("bucket")
+    members = keep(met.join(met.groupBy("bucket").count().where("count > 1"), "bucket", "left_semi"))
     same = [F.count("*").alias("n"), F.bit_xor(F.xxhash64("id")).alias("x"), F.bit_xor(F.xxhash64("id", F.lit(1))).alias("y")]
-    buckets = met.groupBy("bucket").agg(*same, F.min_by("id", F.xxhash64("id")).alias("centre")).where("n > 1")
+    buckets = members.groupBy("bucket").agg(*same, F.min_by("id", F.xxhash64("id")).alias("centre"))
     # A family meets in many buckets; those with the same members count once.
     buckets = buckets.groupBy("n", "x", "y").agg(F.min(F.struct("bucket", "centre")).alias("b")).select("n", "b.*")
-    members = materialize(met.join(buckets, "bucket"))
+    members = materialize(members.join(buckets, "bucket"))
 
     points = distinct.select("id", "point")
     near = members.where("id <> centre").select("id", "centre").distinct()
