@@ -14,7 +14,7 @@ The n-grams of a text are a set of tokens. Equal sets are collapsed first.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -136,36 +136,59 @@ def _points(rows: pd.Series) -> np.ndarray:
     return np.frombuffer(b"".join(rows), np.int32).reshape(-1, COUNTS)
 
 
-def _links(rows: pd.DataFrame, percent: int) -> list[tuple]:
+def _candidates(rows: pd.DataFrame, percent: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each ``asked`` row with the other rows of a task that may be similar and belong to other components."""
+    asked, groups, points = rows.asked.to_numpy(), rows.component.to_numpy(), _points(rows.point)
+    right = np.flatnonzero(~asked)
+    tree = CountTree(points[right], pd.factorize(groups[right])[0])
+    for i in np.flatnonzero(asked):
+        found = right[tree.similar(points[i], percent)]
+        yield i, found[groups[found] != groups[i]]
+
+
+def _undecided(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
+    """Only the rows that have a candidate or are one."""
+    left = np.zeros(len(rows), bool)
+    for i, found in _candidates(rows, percent):
+        left[i] |= len(found) > 0
+        left[found] = True
+    return rows[left]
+
+
+def _links(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
     """Links from the ``asked`` texts to other components among the rest, as few as connect them all."""
-    asked, components_ = rows.asked.to_numpy(), pd.factorize(rows.component)[0]
-    left, right = np.flatnonzero(asked), np.flatnonzero(~asked)
-    ids, sets, points = rows.id.to_numpy(), rows.shingles.to_numpy(), _points(rows.point)
-    tree, joined, found = CountTree(points[right], components_[right]), np.arange(components_.max() + 1), []
-    for i in left:
-        for j in right[tree.similar(points[i], percent)]:
-            if joined[components_[i]] != joined[components_[j]]:
+    ids, sets, groups = rows.id.to_numpy(), rows.shingles.to_numpy(), pd.factorize(rows.component)[0]
+    joined, found = np.arange(len(rows)), []
+    for i, others in _candidates(rows, percent):
+        for j in others:
+            if joined[groups[i]] != joined[groups[j]]:
                 both = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
                 if 100 * both >= percent * (len(sets[i]) + len(sets[j]) - both):
                     found.append((ids[i], ids[j]))
-                    joined[joined == joined[components_[j]]] = joined[components_[i]]
-    return found
-
-
-def _links_by_task(batches: Iterator[pd.DataFrame], percent: int) -> Iterator[pd.DataFrame]:
-    """The links of rows sorted by ``task``. Only the rows of one task are held."""
-    held: list[pd.DataFrame] = []
-    for batch in batches:
-        names, found = batch.task.to_numpy(), []
-        starts = [0, *(np.flatnonzero(names[1:] != names[:-1]) + 1), len(batch)]
-        for a, b in zip(starts, starts[1:]):
-            if held and held[0].task.iloc[0] != names[a]:
-                found += _links(pd.concat(held), percent)
-                held = []
-            held.append(batch.iloc[a:b])
-        yield pd.DataFrame(found, columns=["a", "b"]).astype(object)
-    if held:
-        yield pd.DataFrame(_links(pd.concat(held), percent), columns=["a", "b"]).astype(object)
+                    joined[joined == joined[groups[j]]] = joined[groups[i]]
+    return pd.DataFrame(found, columns=["a", "b"], dtype=object)
+
+
+def _by_task(rows: DataFrame, work: Callable[[pd.DataFrame, int], pd.DataFrame], percent: int, schema: str) -> DataFrame:
+    """What ``work`` makes of all rows with the same ``task``. Small tasks share a partition, and one is held at a time."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held: list[pd.DataFrame] = []
+        for batch in batches:
+            names, found = batch.task.to_numpy(), []
+            starts = [0, *(np.flatnonzero(names[1:] != names[:-1]) + 1), len(batch)]
+            for a, b in zip(starts, starts[1:]):
+                if held and held[0].task.iloc[0] != names[a]:
+                    found.append(work(pd.concat(held), percent))
+                    held = []
+                held.append(batch.iloc[a:b])
+            found = [f for f in found if len(f)]
+            if found:
+                yield pd.concat(found)
+        if held:
+            yield work(pd.concat(held), percent)
+
+    return rows.repartition("task").sortWithinPartitions("task").mapInPandas(run, schema)
 
 
 def _may_be_similar(a: Column, b: Column, percent: int) -> Column:
@@ -230,14 +253,16 @@ def similar_sets(docs: DataFrame, key: str = "doc_id", text: str = "text", words
     parts = grouped.groupBy("bucket", "component").agg(F.count("*").alias("size"))
     open_ = parts.groupBy("bucket").agg(F.max_by("component", "size").alias("largest"), F.max("size").alias("most"), F.sum("size").alias("all"), F.count("*").alias("n")).where("n > 1")
     open_ = open_.withColumn("left", F.ceil((F.col("all") - F.col("most")) / block).cast("int")).withColumn("right", F.ceil(F.col("all") / block).cast("int"))
-    grouped = grouped.join(open_, "bucket").join(sets, "id").join(points, "id")
+    grouped = grouped.join(open_, "bucket").join(points, "id")
     # A task compares a block of texts outside the largest component with a block of all texts of a bucket.
     deal, every = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int"), lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    columns = ["id", "component", "point", "shingles"]
+    columns = ["id", "component", "point"]
     asked = grouped.where("component <> largest").select("bucket", deal("left").alias("i"), every("right").alias("j"), F.lit(True).alias("asked"), *columns)
     whole = grouped.select("bucket", every("left").alias("i"), deal("right").alias("j"), F.lit(False).alias("asked"), *columns)
     tasks = asked.unionByName(whole).select(F.xxhash64("bucket", "i", "j").alias("task"), "asked", *columns)
-    more = tasks.repartition("task").sortWithinPartitions("task").mapInPandas(lambda rows: _links_by_task(rows, percent), f"a {kind}, b {kind}")
+    # Most texts that meet are told apart by their counts, so few whole sets are sent.
+    tasks = materialize(_by_task(tasks, _undecided, percent, f"task long, asked boolean, id {kind}, component {kind}, point binary"))
+    more = _by_task(tasks.join(sets, "id"), _links, percent, f"a {kind}, b {kind}")
 
     final = components(first.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
     named = distinct.join(final.withColumnRenamed("node", "id"), "id", "left").select(*name, F.coalesce("component", "id").alias("component_id"))
