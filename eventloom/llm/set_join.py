@@ -29,6 +29,7 @@ from eventloom.session import fresh_dir, materialize, stored
 COUNTS = 32  # groups of the points in a tree
 FAN = 16  # children of a node
 SMALL = 64  # in sets below this size, every token is a group of its own
+BITS = 1 << 26  # of a bitmap of ids
 SLOTS = 1 << 16  # groups are ordered by how often their slot occurs
 
 
@@ -201,6 +202,26 @@ def _may_be_similar(a: Column, b: Column, percent: int) -> Column:
     return bound(a, b)
 
 
+def _probably_in(rows: DataFrame, key: str, wanted: DataFrame) -> Column:
+    """False for nearly all rows whose key isn't among the ids of ``wanted``, true for all others.
+
+    The ids are hashed into a bitmap of fixed size, 8 MB for any number of them.
+    """
+    slot = lambda c: F.pmod(F.xxhash64(c), F.lit(BITS)).cast("long") + 1
+    parts = wanted.select(slot("id").alias("s")).groupBy(F.bitmap_bucket_number("s").alias("part"))
+    bitmap = np.zeros((BITS >> 15, 4096), np.uint8)
+    for part, bits in parts.agg(F.bitmap_construct_agg(F.bitmap_bit_position("s"))).toLocalIterator():
+        bitmap[part - 1] = np.frombuffer(bits, np.uint8)
+    shared = rows.sparkSession.sparkContext.broadcast(bitmap.ravel())
+
+    @F.pandas_udf("boolean")
+    def found(slots: pd.Series) -> pd.Series:
+        at = slots.to_numpy() - 1
+        return pd.Series((shared.value[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1)
+
+    return found(slot(key))
+
+
 def _sets(docs: DataFrame, key: str, text: str, words: int) -> DataFrame:
     def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -241,7 +262,9 @@ def similar_sets(docs: DataFrame, key: str = "doc_id", text: str = "text", words
     near = near.join(points, "id").join(points.select(F.col("id").alias("centre"), F.col("point").alias("of_centre")), "centre")
     near = materialize(near.where(_may_be_similar(F.col("point"), F.col("of_centre"), percent)).select("id", "centre"))
     wanted = near.select("id").union(near.select("centre")).union(members.where("n > 2").select("id")).distinct()
-    sets = materialize(_sets(docs.join(wanted.withColumnRenamed("id", key), key, "left_semi"), key, text, words))
+    wanted = materialize(wanted)
+    likely = docs.select(key, text).where(_probably_in(docs, key, wanted))  # so that few texts are shuffled
+    sets = materialize(_sets(likely.join(wanted.withColumnRenamed("id", key), key, "left_semi"), key, text, words))
     pairs = near.join(sets, "id").join(sets.select(F.col("id").alias("centre"), F.col("shingles").alias("of_centre")), "centre")
     both = F.size(F.array_intersect("shingles", "of_centre"))
     similar = 100 * both >= percent * (F.size("shingles") + F.size("of_centre") - both)
