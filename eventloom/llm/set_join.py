@@ -283,7 +283,7 @@ def similar_sets(docs: DataFrame, key: str = "doc_id", text: str = "text", words
     asked = grouped.where("component <> largest").select("bucket", deal("left").alias("i"), every("right").alias("j"), F.lit(True).alias("asked"), *columns)
     whole = grouped.select("bucket", every("left").alias("i"), deal("right").alias("j"), F.lit(False).alias("asked"), *columns)
     tasks = asked.unionByName(whole).select(F.xxhash64("bucket", "i", "j").alias("task"), "asked", *columns)
-    # Most texts that meet are told apart by their counts, so few whole sets are sent.
+    # Whole sets are sent only for texts that their counts leave undecided.
     tasks = materialize(_by_task(tasks, _undecided, percent, f"task long, asked boolean, id {kind}, component {kind}, point binary"))
     more = _by_task(tasks.join(sets, "id"), _links, percent, f"a {kind}, b {kind}")
 
