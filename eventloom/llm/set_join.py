@@ -9,7 +9,9 @@ The n-grams of a text are a set of tokens. Equal sets are collapsed first.
 3. Where several components still meet, counts of tokens in 32 groups are the points of an R-tree.
    Two texts share at most the sum of the smaller count in each group, and a node of the tree has the
    largest counts below it. What can't be similar by this bound is left out, and so is what belongs to
-   the same component already. The rest is decided by the whole sets.
+   the same component already.
+4. Many more groups, about one for each token, are counted modulo two, one bit each. Two sets differ in
+   at least as many tokens as bits. The few pairs that pass both bounds are decided by the whole sets.
 """
 
 from __future__ import annotations
@@ -55,8 +57,34 @@ def _groups(sets: np.ndarray, owner: np.ndarray, level: np.ndarray, percent: int
     return mixed(total * np.uint64(31) + level.astype(np.uint64)[owner[first]]), owner[first]
 
 
+def _parities(sets: np.ndarray, owner: np.ndarray, size: np.ndarray) -> list[bytes]:
+    """Per set, whether each group has an odd number of tokens: one bit for each of 64 groups or more.
+
+    The number of groups is the power of two that the size calls for.
+    """
+    bits = np.int64(1) << np.maximum(6, np.ceil(np.log2(np.maximum(size, 1)))).astype(np.int64)
+    starts = np.cumsum(np.concatenate(([0], bits)))
+    places = starts[:-1][owner] + (sets & (bits[owner] - 1).astype(np.uint64)).astype(np.int64)
+    packed = np.packbits(np.bincount(places, minlength=starts[-1]) & 1 == 1).tobytes()
+    return [packed[a:b] for a, b in zip(starts[:-1] // 8, starts[1:] // 8)]
+
+
+def _differing(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For pairs of sets given by their parities: the least number of tokens that only one of them has."""
+    widths = np.array([[len(x), len(y)] for x, y in zip(a, b)], np.int64).reshape(-1, 2) // 8
+    out = np.zeros(len(a), np.int64)
+    for pair in np.unique(widths, axis=0):
+        at = np.flatnonzero((widths == pair).all(1))
+        # Halves of a larger number of groups add up to the groups of the smaller number.
+        x, y = (
+            np.bitwise_xor.reduce(np.frombuffer(b"".join(side[at]), np.uint64).reshape(len(at), -1, pair.min()), axis=1) for side in (a, b)
+        )
+        out[at] = np.bitwise_count(x ^ y).sum(1)
+    return out
+
+
 def describe(docs: DataFrame, key: str, text: str, words: int, percent: int) -> DataFrame:
-    """Per text: ``n_shingles``, a 128-bit name of its set, its ``point`` and the names of its ``groups``."""
+    """Per text: ``n_shingles``, a 128-bit name of its set, its ``point``, its ``parity`` and the names of its ``groups``."""
 
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -78,11 +106,12 @@ def describe(docs: DataFrame, key: str, text: str, words: int, percent: int) ->
                 yield pd.DataFrame({
                     "id": batch[key][part], "n_shingles": size, "name_a": names[0].view(np.int64), "name_b": names[1].view(np.int64),
                     "point": [p.astype(np.int32).tobytes() for p in points],
+                    "parity": _parities(sets, owner, size),
                     "own": np.bincount(found[0][1], minlength=len(size)),
                     "groups": np.split(groups[order].view(np.int64), np.searchsorted(owners[order], np.arange(1, len(size)))),
                 })
 
-    columns = "n_shingles long, name_a long, name_b long, point binary, own int, groups array<long>"
+    columns = "n_shingles long, name_a long, name_b long, point binary, parity binary, own int, groups array<long>"
     return docs.select(key, text).mapInPandas(measure, f"id {dict(docs.dtypes)[key]}, {columns}")
 
 
@@ -137,14 +166,22 @@ def _points(rows: pd.Series) -> np.ndarray:
     return np.frombuffer(b"".join(rows), np.int32).reshape(-1, COUNTS)
 
 
+def _enough(both_sizes: np.ndarray, shared: np.ndarray, percent: int) -> np.ndarray:
+    """Whether ``shared`` tokens are ``percent`` percent of the union of two sets with these sizes together."""
+    return 100 * shared >= percent * (both_sizes - shared)
+
+
 def _candidates(rows: pd.DataFrame, percent: int) -> Iterator[tuple[int, np.ndarray]]:
     """Each ``asked`` row with the other rows of a task that may be similar and belong to other components."""
     asked, groups, points = rows.asked.to_numpy(), rows.component.to_numpy(), _points(rows.point)
+    parities, sizes = rows.parity.to_numpy(), points.sum(1)
     right = np.flatnonzero(~asked)
     tree = CountTree(points[right], pd.factorize(groups[right])[0])
     for i in np.flatnonzero(asked):
         found = right[tree.similar(points[i], percent)]
-        yield i, found[groups[found] != groups[i]]
+        found = found[groups[found] != groups[i]]
+        both = sizes[i] + sizes[found]
+        yield i, found[_enough(both, (both - _differing(np.repeat(parities[i : i + 1], len(found)), parities[found])) / 2, percent)]
 
 
 def _undecided(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
@@ -193,13 +230,16 @@ def _by_task(rows: DataFrame, work: Callable[[pd.DataFrame, int], pd.DataFrame],
 
 
 def _may_be_similar(a: Column, b: Column, percent: int) -> Column:
+    """Whether neither bound rules out that two texts, given by ``point`` and ``parity``, are similar."""
+
     @F.pandas_udf("boolean")
-    def bound(a: pd.Series, b: pd.Series) -> pd.Series:
-        a, b = _points(a), _points(b)
-        most = np.minimum(a, b).sum(1)
-        return pd.Series(100 * most >= percent * (a.sum(1) + b.sum(1) - most))
+    def bound(point_a: pd.Series, parity_a: pd.Series, point_b: pd.Series, parity_b: pd.Series) -> pd.Series:
+        a, b = _points(point_a), _points(point_b)
+        both = a.sum(1) + b.sum(1)
+        differing = _differing(parity_a.to_numpy(), parity_b.to_numpy())
+        return pd.Series(_enough(both, np.minimum(np.minimum(a, b).sum(1), (both - differing) / 2), percent))
 
-    return bound(a, b)
+    return bound(a["point"], a["parity"], b["point"], b["parity"])
 
 
 def _probably_in(rows: DataFrame, key: str, wanted: DataFrame) -> Column:
@@ -245,7 +285,7 @@ def similar_sets(docs: DataFrame, key: str = "doc_id", text: str = "text", words
     # Written as tables, whose columns of numbers take a fraction of the room that rows would.
     keep = lambda rows: stored(rows, fresh_dir(docs.sparkSession, "similar-sets"))
     found = keep(describe(docs, key, text, words, percent))
-    firsts = [F.first(c).alias(c) for c in ("point", "own", "groups")]
+    firsts = [F.first(c).alias(c) for c in ("point", "parity", "own", "groups")]
     distinct = keep(found.where("n_shingles > 0 and id is not null").groupBy(*name).agg(F.min("id").alias("id"), *firsts))
 
     # Most groups belong to a single text. They are dealt once, both to be counted and to be left out.
@@ -257,14 +297,17 @@ def similar_sets(docs: DataFrame, key: str = "doc_id", text: str = "text", words
     buckets = buckets.groupBy("n", "x", "y").agg(F.min(F.struct("bucket", "centre")).alias("b")).select("n", "b.*")
     members = materialize(members.join(buckets, "bucket"))
 
-    points = distinct.select("id", "point")
+    points = distinct.select("id", F.struct("point", "parity").alias("counts"))
     near = members.where("id <> centre").select("id", "centre").distinct()
-    near = near.join(points, "id").join(points.select(F.col("id").alias("centre"), F.col("point").alias("of_centre")), "centre")
-    near = materialize(near.where(_may_be_similar(F.col("point"), F.col("of_centre"), percent)).select("id", "centre"))
-    wanted = near.select("id").union(near.select("centre")).union(members.where("n > 2").select("id")).distinct()
-    wanted = materialize(wanted)
-    likely = docs.select(key, text).where(_probably_in(docs, key, wanted))  # so that few texts are shuffled
-    sets = materialize(_sets(likely.join(wanted.withColumnRenamed("id", key), key, "left_semi"), key, text, words))
+    near = near.join(points, "id").join(points.select(F.col("id").alias("centre"), F.col("counts").alias("of_centre")), "centre")
+    near = materialize(near.where(_may_be_similar(F.col("counts"), F.col("of_centre"), percent)).select("id", "centre"))
+
+    def sets_of(ids: DataFrame) -> DataFrame:
+        wanted = materialize(ids.distinct())
+        likely = docs.select(key, text).where(_probably_in(docs, key, wanted))  # so that few texts are shuffled
+        return materialize(_sets(likely.join(wanted.withColumnRenamed("id", key), key, "left_semi"), key, text, words))
+
+    sets = sets_of(near.select("id").union(near.select("centre")))
     pairs = near.join(sets, "id").join(sets.select(F.col("id").alias("centre"), F.col("shingles").alias("of_centre")), "centre")
     both = F.size(F.array_intersect("shingles", "of_centre"))
     similar = 100 * both >= percent * (F.size("shingles") + F.size("of_centre") - both)
@@ -279,13 +322,13 @@ def similar_sets(docs: DataFrame, key: str = "doc_id", text: str = "text", words
     grouped = grouped.join(open_, "bucket").join(points, "id")
     # A task compares a block of texts outside the largest component with a block of all texts of a bucket.
     deal, every = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int"), lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    columns = ["id", "component", "point"]
+    columns = ["id", "component", "counts.point", "counts.parity"]
     asked = grouped.where("component <> largest").select("bucket", deal("left").alias("i"), every("right").alias("j"), F.lit(True).alias("asked"), *columns)
     whole = grouped.select("bucket", every("left").alias("i"), deal("right").alias("j"), F.lit(False).alias("asked"), *columns)
-    tasks = asked.unionByName(whole).select(F.xxhash64("bucket", "i", "j").alias("task"), "asked", *columns)
+    tasks = asked.unionByName(whole).withColumn("task", F.xxhash64("bucket", "i", "j")).select("task", "asked", "id", "component", "point", "parity")
     # Whole sets are sent only for texts that their counts leave undecided.
-    tasks = materialize(_by_task(tasks, _undecided, percent, f"task long, asked boolean, id {kind}, component {kind}, point binary"))
-    more = _by_task(tasks.join(sets, "id"), _links, percent, f"a {kind}, b {kind}")
+    tasks = materialize(_by_task(tasks, _undecided, percent, f"task long, asked boolean, id {kind}, component {kind}, point binary, parity binary"))
+    more = _by_task(tasks.join(sets_of(tasks.select("id")), "id"), _links, percent, f"a {kind}, b {kind}")
 
     final = components(first.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
     named = distinct.join(final.withColumnRenamed("node", "id"), "id", "left").select(*name, F.coalesce("component", "id").alias("component_id"))

@@ -9,7 +9,7 @@ import re
 import numpy as np
 import pytest
 
-from eventloom.llm.set_join import COUNTS, CountTree, similar_sets
+from eventloom.llm.set_join import COUNTS, CountTree, _differing, _parities, similar_sets
 
 DOCS = "doc_id long, text string, component string, bucket int"
 
@@ -60,3 +60,15 @@ def test_tree_leaves_out_only_what_its_bound_excludes():
     for p in points[::9]:
         most = np.minimum(points, p).sum(1)
         assert set(tree.similar(p, 85)) == set(np.flatnonzero(100 * most >= 85 * (points.sum(1) + p.sum() - most)))
+
+
+def test_parities_never_differ_in_more_groups_than_sets_in_tokens():
+    rng = np.random.default_rng(3)
+    sets = [np.unique(rng.integers(0, 2**64, n, dtype=np.uint64)) for n in (0, 1, 63, 64, 65, 500, 1100, 9000)]
+    sets += [np.unique(np.concatenate((s[len(s) // 20 :], rng.integers(0, 2**64, len(s) // 20, dtype=np.uint64)))) for s in sets]
+    size = np.array([len(s) for s in sets])
+    parities = np.array(_parities(np.concatenate(sets), np.repeat(np.arange(len(sets)), size), size), object)
+    for i, one in enumerate(sets):
+        found = _differing(np.repeat(parities[i : i + 1], len(sets)), parities)
+        different = np.array([len(np.setxor1d(one, other)) for other in sets])
+        assert found[i] == 0 and (found <= different).all() and (found % 2 == different % 2).all()
