@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventloom.llm.sampling import per_class
+from eventloom.session import materialize
 
 BLOCK = 1024
 LEVEL = 3
@@ -37,9 +38,15 @@ def _blocks(text: str | None) -> list[bytes]:
     return [data[i : i + BLOCK] for i in range(0, len(data), BLOCK)]
 
 
-def _dictionary(texts: Iterable[str], size: int) -> bytes:
-    """A dictionary of ``size`` bytes from the first blocks of each text; of few texts, their own words."""
-    samples = [block for t in texts for block in _blocks(t)[:4]]
+def _spread(blocks: list[bytes], most: int = 4) -> list[bytes]:
+    """Up to ``most`` blocks at equal distances, from the first one on."""
+    n = min(most, len(blocks))
+    return [blocks[i * len(blocks) // n] for i in range(n)]
+
+
+def _dictionary(texts: Iterable[Iterable[bytes]], size: int) -> bytes:
+    """A dictionary of ``size`` bytes from some blocks of each text; of few texts, their own words."""
+    samples = [block for blocks in texts for block in blocks]
     total = sum(map(len, samples))
     if len(samples) >= 20 and total >= 20_000:
         try:
@@ -85,16 +92,27 @@ def fit_quality(
 ) -> QualityModel:
     """Fit on about ``most`` rows per class with label 1 (good) or 0 (bad).
 
-    Half of them make the dictionaries of ``size`` bytes; the other half calibrate the curve. Of a
-    text, up to 4,096 characters go through the driver for this; scores always use whole texts.
+    Half of them make the dictionaries of ``size`` bytes, from up to four blocks all over each text. The
+    other half calibrate the curve, by their whole texts, as scores do. Repeated rows are in one half.
     """
-    rows = labelled.where(F.col(label).isin(0, 1)).select(F.col(key).alias("key"), F.substring(text, 1, 4096).alias("text"), F.col(label).alias("label"))
-    found = per_class(rows.where("text <> ''"), "label", "key", most).toPandas().sort_values("key").reset_index(drop=True)
-    first = found.groupby("label").cumcount() % 2 == 0
-    good, bad = (_dictionary(found.text[first & (found.label == c)], size) for c in (1, 0))
-    held = found[~first]
-    x = np.array([size_features(t, good, bad) for t in held.text]).reshape(-1, 4)
-    return QualityModel(good, bad, _logistic(x, held.label.to_numpy(float)))
+    rows = labelled.where(F.col(label).isin(0, 1)).select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(label).alias("label"))
+    sample = materialize(per_class(rows.where("text <> ''"), "label", "key", most))
+
+    @F.pandas_udf("array<binary>")
+    def some_blocks(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: _spread(_blocks(t)))
+
+    found = sample.select("key", "label", some_blocks("text").alias("blocks")).toPandas().drop_duplicates("key").sort_values("key")
+    first = found[found.groupby("label").cumcount() % 2 == 0]
+    good, bad = (_dictionary(first.blocks[first.label == c], size) for c in (1, 0))
+
+    @F.pandas_udf("array<double>")
+    def features(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: size_features(t, good, bad))
+
+    measured = sample.select("key", "label", features("text").alias("x")).toPandas().sort_values("key")
+    held = measured[~measured.key.isin(first.key)]
+    return QualityModel(good, bad, _logistic(np.array(held.x.tolist()).reshape(-1, 4), held.label.to_numpy(float)))
 
 
 def quality_score(text: Column, model: QualityModel) -> Column:
