@@ -128,8 +128,8 @@ def near_duplicates(
     near = members.where("id <> centre").select("id", "centre").distinct()
     minima = distinct.select("id", "minima")
     near = near.join(minima, "id").join(minima.select(F.col("id").alias("centre"), F.col("minima").alias("of_centre")), "centre")
-    # Four standard deviations of an estimate from 80 minima below the threshold.
-    least = percent / 100 - 4 * (percent / 100 * (1 - percent / 100) / (BANDS * ROWS)) ** 0.5
+    # Six standard deviations of an estimate from 80 minima below the threshold: this loses fewer pairs than banding.
+    least = percent / 100 - 6 * (percent / 100 * (1 - percent / 100) / (BANDS * ROWS)) ** 0.5
     near = materialize(near.where(F.pandas_udf(_agreement, "double")("minima", "of_centre") >= least).select("id", "centre"))
 
     wanted = near.select("id").union(near.select("centre")).union(members.where("n > 2").select("id")).distinct()
