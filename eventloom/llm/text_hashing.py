@@ -5,8 +5,10 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import numpy as np
+import xxhash
 
 _BLOCK = 1 << 20  # bytes hashed at a time, so that temporary arrays stay small
+_LONG = 64  # bytes; sums of longer words can be equal if the words follow certain regular patterns
 _ODD = 0x9E3779B97F4A7C15
 _LETTERS = np.random.default_rng(20).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -54,7 +56,10 @@ def _word_block(data: np.ndarray, parts: np.ndarray) -> tuple[np.ndarray, np.nda
     """Start and hash of each word in bytes that begin and end between words."""
     edge = np.diff(np.concatenate(([False], ~parts[data], [False])).astype(np.int8))
     start, end = np.flatnonzero(edge == 1), np.flatnonzero(edge == -1)
-    return start, mixed(Digests(data).of(start, end) + (end - start).astype(np.uint64))
+    hashes = mixed(Digests(data).of(start, end) + (end - start).astype(np.uint64))
+    for i in np.flatnonzero(end - start > _LONG):
+        hashes[i] = xxhash.xxh3_64_intdigest(data[start[i] : end[i]])
+    return start, hashes
 
 
 def word_hashes(texts: Sequence[str | None], parts: np.ndarray = WHITE_SPACE) -> tuple[np.ndarray, np.ndarray]:
