@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventloom.llm import decontamination, language, near_duplicates, pieces, pseudonyms, quality, repeated_text, set_join, url_rules, vector_search, warc
-from eventloom.session import fresh_dir
+from eventloom.session import fresh_dir, materialize
 
 URL_RULES = [
     ("allow", "com", "/"),
@@ -24,15 +24,21 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write every page to WARC archives, repeated payloads once, and list the records read back."""
+    """Write every page to WARC archives, repeated payloads once, and list the records read back.
+
+    Length and digest are those of the payloads read. Revisits have none and take them from their response.
+    """
     folder = fresh_dir(spark, "archives")
     warc.write_archives(warc.archive_records(_table(spark, data_dir, "pages"), "page_id", "url", "html"), folder)
-    return warc.read_archives(spark, folder).select(
-        F.col("record_id").cast("long").alias("page_id"),
-        "payload_bytes",
-        "payload_digest",
-        "record_type",
-        F.col("refers_to").cast("long").alias("refers_to"),
+    responses = warc.read_archives(spark, folder, payloads=True).where("record_type = 'response'")
+    read = materialize(responses.select("record_id", F.octet_length("payload").cast("long").alias("payload_bytes"), warc.payload_digest("payload")))
+    revisits = warc.read_archives(spark, folder).where("record_type = 'revisit'").select("record_id", "refers_to")
+    stored = read.withColumnRenamed("record_id", "refers_to").dropDuplicates(["refers_to"])
+    found = read.withColumn("record_type", F.lit("response")).unionByName(
+        revisits.join(stored, "refers_to", "left").withColumn("record_type", F.lit("revisit")), allowMissingColumns=True
+    )
+    return found.select(
+        F.col("record_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").cast("long").alias("refers_to")
     )
 
 

@@ -239,6 +239,11 @@ def _base32(digest: F.Column) -> F.Column:
     return F.concat(*(letter(bits(i), k) for i in range(8) for k in (15, 10, 5, 0)))
 
 
+def payload_digest(payload: str) -> F.Column:
+    """The digest of column ``payload`` as archives write it."""
+    return _base32(F.sha1(payload)).alias("payload_digest")
+
+
 def archive_records(pages: DataFrame, id_col: str, url: str, body: str, least_bytes: int = 0) -> DataFrame:
     """Rows for the ``warc`` writer: one record per page, repeated payloads as revisits.
 
