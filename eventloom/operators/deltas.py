@@ -26,6 +26,12 @@ def new_matches(events: DataFrame, within_us: int) -> tuple[DataFrame, DataFrame
     with ``a_``, ``b_`` and ``c_``; ``pair_us`` is the pair's later time.
     """
     a, b, c = (_side(events, source, p) for source, p in (("created", "a"), ("shipped", "b"), ("invoiced", "c")))
+    # Only new events near the times of old ones can meet these; the others need not be sent to them.
+    first, last = events.where("not new").agg(F.min("us"), F.max("us")).first()
+
+    def meeting(side: DataFrame, p: str) -> DataFrame:
+        near = F.lit(False) if last is None else F.col(f"{p}_us").between(first - 2 * within_us, last + 2 * within_us)
+        return side.where(F.col(f"{p}_new") & near)
 
     def pairs_of(left: DataFrame, right: DataFrame) -> DataFrame:
         pairs = interval_join(left, right, [("a_key", "b_key")], "a_us", "b_us", within_us, 2 * within_us)
@@ -34,11 +40,11 @@ def new_matches(events: DataFrame, within_us: int) -> tuple[DataFrame, DataFrame
     def completed(pairs: DataFrame, right: DataFrame) -> DataFrame:
         return interval_join(pairs, right, [("a_key", "c_key")], "pair_us", "c_us", within_us, 2 * within_us)
 
-    pairs = materialize(pairs_of(a.where("a_new"), b).unionByName(pairs_of(a.where("not a_new"), b.where("b_new"))))
+    pairs = materialize(pairs_of(a.where("a_new"), b).unionByName(pairs_of(a.where("not a_new"), meeting(b, "b"))))
     # A new invoice completes old pairs as well. It lies at most two bands from either event of its pair.
-    last = c.where("c_new")
-    near = lambda side, p: interval_join(side.where(f"not {p}_new"), last, [(f"{p}_key", "c_key")], f"{p}_us", "c_us", 2 * within_us, 4 * within_us, how="left_semi")
-    return pairs, completed(pairs, c).unionByName(completed(pairs_of(near(a, "a"), near(b, "b")), last))
+    invoices = meeting(c, "c")
+    near = lambda side, p: interval_join(side.where(f"not {p}_new"), invoices, [(f"{p}_key", "c_key")], f"{p}_us", "c_us", 2 * within_us, 4 * within_us, how="left_semi")
+    return pairs, completed(pairs, c).unionByName(completed(pairs_of(near(a, "a"), near(b, "b")), invoices))
 
 
 def match_columns(triples: DataFrame) -> DataFrame:

@@ -58,17 +58,18 @@ def numbered(records: DataFrame, after: DataFrame) -> DataFrame:
     """Give records of each log partition the offsets that follow on the largest ones in ``after``.
 
     Offsets have no gaps. Each task counts its own records of a partition, and the counts of the tasks
-    before it are added, so no task has to hold a partition.
+    before it are added, so no task has to hold a partition and records stay where they are.
     """
-    rows = records.withColumn("_task", F.spark_partition_id()).withColumn("_place", F.monotonically_increasing_id())
-    rows = materialize(rows)
-    counts = rows.groupBy("partition", "_task").agg(F.count("*").alias("_n"))
+    rows = records.withColumn("_task", F.spark_partition_id()).sortWithinPartitions("partition")
+    rows = materialize(rows.withColumn("_place", F.monotonically_increasing_id()))
+    counts = rows.groupBy("partition", "_task").agg(F.count("*").alias("_n"), F.min("_place").alias("_first"))
     earlier = Window.partitionBy("partition").orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
     ends = after.groupBy("partition").agg(F.max("offset").alias("_end"))
     counts = counts.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).join(ends, "partition", "left")
-    own = F.row_number().over(Window.partitionBy("partition", "_task").orderBy("_place"))
-    rows = rows.withColumn("_own", own).join(counts, ["partition", "_task"])
-    return rows.withColumn("offset", F.coalesce("_end", F.lit(-1)) + F.col("_before") + F.col("_own")).select(*LOG_COLUMNS)
+    # One row for each task and partition.
+    rows = rows.join(F.broadcast(counts), ["partition", "_task"])
+    offset = F.coalesce("_end", F.lit(-1)) + F.col("_before") + F.col("_place") - F.col("_first") + 1
+    return rows.withColumn("offset", offset).select(*LOG_COLUMNS)
 
 
 def append_to_log(records: DataFrame, path: str, run: int) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from eventloom.functions.records import json_record
 from eventloom.operators.deltas import match_columns, new_matches
 from eventloom.operators.log_checks import stream_time_before
-from eventloom.session import materialize
+from eventloom.session import fresh_dir, materialize, remove_folder, stored
 from eventloom.sources import event_log as log
 from eventloom.sources.publish import append_to_log, result_records
 from eventloom.sources.slices import read_batches, write_batch
@@ -31,42 +31,56 @@ MATCH_SCHEMA = "key STRING, ts TIMESTAMP, correlationId STRING, someField1 STRIN
 _FIELDS = ("correlationId", "someField1", "someField2", "someField3")
 
 
-def publish_batch(records: DataFrame, out_dir: str, batch: int, within_us: int = WITHIN_US, lateness_us: int = LATENESS_US) -> None:
+def publish_batch(
+    records: DataFrame, out_dir: str, batch: int, within_us: int = WITHIN_US, lateness_us: int = LATENESS_US,
+    trace: bool = True, final: str = "final", published: str = log.RESULT_TOPIC,
+) -> None:
     """Decode the records of one micro-batch, join them with what came before and write all outputs.
 
     Records more than ``lateness_us`` behind the latest time at smaller offsets of their partition are
-    late. Usable ones go to the table ``late`` and take no part in the join.
+    late. Usable ones go to the table ``late`` and take no part in the join. Without ``trace``, pairs
+    aren't written. ``final`` and ``published`` name the folders of the matches and of their log.
     """
     spark, path = records.sparkSession, lambda name: os.path.join(out_dir, name)
-    decoded = materialize(log.decode_log(records.dropDuplicates(log.POSITION)))
-    write_batch(log.quarantined(decoded), path("quarantine"), batch)
-
     clock = read_batches(spark, path("clock"), CLOCK_SCHEMA, batch).groupBy("topic", "partition").agg(F.max("latest").alias("known"))
-    times = decoded.select(*log.POSITION, F.unix_micros("ts").alias("us"))
+    times = records.select(*log.POSITION, F.unix_micros("timestamp").alias("us"))
     write_batch(times.groupBy("topic", "partition").agg(F.max("us").alias("latest")), path("clock"), batch)
-    times = stream_time_before(times, "us").join(clock, ["topic", "partition"], "left")
-    late = F.coalesce(F.greatest("stream_us", "known") - F.col("us") > lateness_us, F.lit(False))
-    events = materialize(log.usable(decoded).join(times.select(*log.POSITION, "us", late.alias("late")), log.POSITION))
+    behind = F.greatest("stream_us", "known") - F.col("us") > lateness_us
+    late = stream_time_before(times, "us").join(clock, ["topic", "partition"], "left").where(behind)
+    # As a stored table its size is known, so a short list doesn't make Spark send all records to it.
+    folder = fresh_dir(spark, "late-positions")
+    late = stored(late.select(*log.POSITION, F.lit(True).alias("late")), folder)
+
+    decoded = log.decode_log(records.dropDuplicates(log.POSITION))
+    # The raw value is of use only where it can't be decoded.
+    decoded = materialize(decoded.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value"))))
+    write_batch(log.quarantined(decoded), path("quarantine"), batch)
+    events = log.usable(decoded).withColumn("us", F.unix_micros("ts")).join(late, log.POSITION, "left")
+    events = events.withColumn("late", F.coalesce("late", F.lit(False)))
 
     low, high = events.where("not late").agg(F.min("us"), F.max("us")).first()
     reach = F.col("us").between((low or 0) - 2 * within_us, (high or 0) + 2 * within_us)
     before = read_batches(spark, path("events"), EVENT_SCHEMA, batch).where(reach)
-    # A copy of a record may be delivered in a later micro-batch.
-    events = events.join(before.select(*log.POSITION), log.POSITION, "left_anti")
+    # A copy of a record may be delivered in a later micro-batch. It has the time of the first one.
+    last = before.agg(F.max("us")).first()[0]
+    if last is not None:
+        copies = events.where(F.col("us") <= last).join(before.select(*log.POSITION), log.POSITION, "left_anti")
+        events = copies.unionByName(events.where(F.col("us") > last))
     write_batch(events.where("late").select(*log.POSITION, "ts", "key"), path("late"), batch)
     new = write_batch(events.where("not late").select(*before.columns), path("events"), batch)
-
-    both = materialize(new.withColumn("new", F.lit(True)).unionByName(before.withColumn("new", F.lit(False))))
-    pairs, triples = new_matches(both, within_us)
-    write_batch(
-        pairs.select(
-            F.col("a_key").alias("key"), F.timestamp_micros("pair_us").alias("ts"), F.col("a_correlationId").alias("correlationId"),
-            F.col("a_field").alias("someField1"), F.col("b_field").alias("someField2"), F.lit(None).cast("string").alias("someField3"),
-        ),
-        path("middle"), batch,
-    )
-    final = write_batch(match_columns(triples).drop("a_new", "b_new", "c_new"), path("final"), batch)
-    append_to_log(result_records(final), path(log.RESULT_TOPIC), batch)
+    remove_folder(spark, folder)
+
+    pairs, triples = new_matches(new.withColumn("new", F.lit(True)).unionByName(before.withColumn("new", F.lit(False))), within_us)
+    if trace:
+        write_batch(
+            pairs.select(
+                F.col("a_key").alias("key"), F.timestamp_micros("pair_us").alias("ts"), F.col("a_correlationId").alias("correlationId"),
+                F.col("a_field").alias("someField1"), F.col("b_field").alias("someField2"), F.lit(None).cast("string").alias("someField3"),
+            ),
+            path("middle"), batch,
+        )
+    found = write_batch(match_columns(triples).drop("a_new", "b_new", "c_new"), path(final), batch)
+    append_to_log(result_records(found), path(published), batch)
 
 
 def publish_matches_stream(

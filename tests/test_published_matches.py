@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from frames import data_root
 from eventloom.plans import log_jobs, publishing
 from eventloom.sources import event_log as log
-from eventloom.sources.publish import append_to_log, publish_results, result_records
+from eventloom.sources.publish import append_to_log, numbered, publish_results, result_records
 from eventloom.streaming import matches
 
 RESULTS = "key STRING, ts TIMESTAMP, correlationId STRING, someField1 STRING, someField2 STRING, someField3 STRING"
@@ -40,6 +40,13 @@ def test_every_published_record_is_read_back(spark, tmp_path):
     assert all((p, o - 1) in first for p, o in first if o)
 
 
+def test_numbering_moves_no_records(spark):
+    """Only counts are shuffled, so a log costs no more than its own size to publish."""
+    records = result_records(results(spark, [(str(i), "v") for i in range(50)]).repartition(4))
+    plan = numbered(records, records)._jdf.queryExecution().optimizedPlan().toString()
+    assert not any("Window" in line and "value" in line for line in plan.splitlines()) and "strategy=broadcast" in plan
+
+
 def test_results_published_at_once_have_positions(spark, tmp_path):
     publish_results(results(spark, [("a", "v")] * 5), str(tmp_path / "log"))
     assert log.read_event_log(spark, str(tmp_path / "log"), [log.RESULT_TOPIC]).count() == 5
