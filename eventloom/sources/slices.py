@@ -50,6 +50,15 @@ def read_batches(spark: SparkSession, path: str, schema: str, before: int = 2**3
     return spark.read.schema(f"{schema}, batch INT").parquet(path).where(F.col("batch") < before).drop("batch")
 
 
+def read_last_batch(spark: SparkSession, path: str, schema: str, before: int) -> DataFrame:
+    """The rows of the last batch with a number below ``before``, none if there is no such batch."""
+    found = read_if_present(spark, path)
+    last = None if found is None else found.where(F.col("batch") < before).agg(F.max("batch")).first()[0]
+    if last is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(os.path.join(path, f"batch={last}"))
+
+
 @dataclass
 class SlicedTable:
     """A table of intervals in slices of time. A change writes new versions of the slices it touches.

@@ -11,59 +11,65 @@ are applied in arrival order (``seq``):
 * a ``delete`` is emitted for every merged session whose window changes, and one
   ``upsert`` for the new window with its values.
 
-State is released once the watermark passes a session's end plus the gap (by
-an event-time timeout, or at the key's next micro-batch); later events of that
-key open new sessions. Events behind the watermark are dropped before they
-reach the state.
-
-Per key, a micro-batch's events are handled in one Python call; the key's state
-holds only its open sessions, which the timeout keeps bounded in time.
+The open sessions after each micro-batch are a table of their own. The next one
+sorts them in front of its events by key, and tasks go through these rows in
+order, so no key costs a call or has to fit in memory: a task holds the open
+sessions of one key. State is released once event time passes a session's end
+plus the gap by the lateness; later events of that key open new sessions. Events
+behind the watermark are dropped before they reach the state.
 """
 
 from __future__ import annotations
 
-import json
+import os
+from bisect import bisect_right
 from collections.abc import Iterator, Mapping
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from eventloom.session import materialize
 from eventloom.sources.event_tables import ORDER_FIELDS
-from eventloom.streaming.common import DEFAULT_LATENESS, ORDER_TABLE_SCHEMAS, append_to_folder, file_stream
+from eventloom.sources.slices import read_batches, read_last_batch, write_batch
+from eventloom.streaming.common import DEFAULT_LATENESS, ORDER_TABLE_SCHEMAS, file_stream, microseconds, run
 
 OUTPUT_SCHEMA = (
     "key STRING, seq BIGINT, op STRING, session_start TIMESTAMP, session_end TIMESTAMP, "
     "correlationId STRING, someField1 STRING, someField2 STRING, someField3 STRING"
 )
-STATE_SCHEMA = "sessions STRING"
 VALUE_NAMES = ("correlationId", "someField1", "someField2", "someField3")
+# Open sessions have no source and no seq; the values of an event are its id and its own field.
+ROW_SCHEMA = "key STRING, seq BIGINT, op STRING, start_ms BIGINT, end_ms BIGINT, correlationId STRING, someField1 STRING, someField2 STRING, someField3 STRING"
+OPEN = "open"
 
 
-def apply_events(sessions: list[list], events: pd.DataFrame, gap_ms: int, fields: Mapping[str, str]) -> list[tuple]:
-    """Apply events (columns seq, t_ms, source, correlationId, field) to open sessions in place.
+def apply_event(sessions: list[list], seq: int, t: int, slot: int, event_id: str | None, value: str | None, gap_ms: int) -> list[tuple]:
+    """Apply one event to a key's open sessions, which are sorted and lie more than ``gap_ms`` apart.
 
-    A session is ``[start_ms, end_ms, correlationId, someField1, someField2,
-    someField3]``. Returns the changes ``(seq, op, start_ms, end_ms, *values)``.
+    A session is ``[start_ms, end_ms, correlationId, someField1, someField2, someField3]`` and ``slot`` the
+    place of the event's own field in it. Returns the changes ``(seq, op, start_ms, end_ms, *values)``.
     """
-    slot = {out: 3 + i for i, out in enumerate(("someField1", "someField2", "someField3"))}
+    last = bisect_right(sessions, t + gap_ms, key=lambda s: s[0])
+    first = last
+    while first and sessions[first - 1][1] >= t - gap_ms:
+        first -= 1
+    near = sessions[first:last]
+    merged = [min(t, near[0][0]), max(t, near[-1][1])] if near else [t, t]
+    merged += [next((s[i] for s in near if s[i] is not None), None) for i in range(2, 6)]
+    merged[2], merged[slot] = event_id, value
+    sessions[first:last] = [merged]
+    out = [(seq, "delete", s[0], s[1], None, None, None, None) for s in near if not (s[0] == merged[0] == t and s[1] == merged[1] == t)]
+    return [*out, (seq, "upsert", *merged)]
+
+
+def apply_events(sessions: list[list], events: pd.DataFrame, gap_ms: int, fields: Mapping[str, str]) -> list[tuple]:
+    """Apply events (columns seq, t_ms, source, correlationId, field) to open sessions in place, by ``seq``."""
+    slots = {source: 2 + VALUE_NAMES.index(out) for source, out in fields.items()}
     out = []
     for e in events.sort_values("seq").itertuples(index=False):
-        t = int(e.t_ms)
-        near = [s for s in sessions if s[0] - gap_ms <= t <= s[1] + gap_ms]
-        near.sort(key=lambda s: (s[0], s[1]))
-        merged = [min([t] + [s[0] for s in near]), max([t] + [s[1] for s in near]), None, None, None, None]
-        for i in range(2, 6):
-            merged[i] = next((s[i] for s in near if s[i] is not None), None)
-        merged[2] = _none(e.correlationId)
-        merged[slot[fields[e.source]]] = _none(e.field)
-        for s in near:
-            if not (s[0] == merged[0] == t and s[1] == merged[1] == t):
-                out.append((int(e.seq), "delete", s[0], s[1], None, None, None, None))
-            sessions.remove(s)
-        sessions.append(merged)
-        out.append((int(e.seq), "upsert", merged[0], merged[1], *merged[2:]))
+        out += apply_event(sessions, int(e.seq), int(e.t_ms), slots[e.source], _none(e.correlationId), _none(e.field), gap_ms)
     return out
 
 
@@ -71,29 +77,34 @@ def _none(v):
     return None if v is None or (isinstance(v, float) and pd.isna(v)) else v
 
 
-def _state_function(gap_ms: int, fields: Mapping[str, str]):
-    def fn(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        sessions = json.loads(state.get[0]) if state.exists else []
-        changes = []
-        if not state.hasTimedOut:
-            events = pd.concat(list(batches), ignore_index=True)
-            changes = apply_events(sessions, events, gap_ms, fields)
-        # Sessions whose end plus the gap the watermark has passed are closed:
-        # no later event can reach them. (Input is filtered by the previous
-        # micro-batch's watermark, so this batch may still have touched them.)
-        watermark = state.getCurrentWatermarkMs()
-        sessions = [s for s in sessions if s[1] + gap_ms >= watermark]
-        if sessions:
-            state.update((json.dumps(sessions),))
-            state.setTimeoutTimestamp(min(s[1] for s in sessions) + gap_ms + 1)
-        else:
-            state.remove()
-        if changes:
-            df = pd.DataFrame(changes, columns=["seq", "op", "start_ms", "end_ms", *VALUE_NAMES])
-            df.insert(0, "key", key[0])
-            df["session_start"] = pd.to_datetime(df.start_ms, unit="ms", utc=True)
-            df["session_end"] = pd.to_datetime(df.end_ms, unit="ms", utc=True)
-            yield df[["key", "seq", "op", "session_start", "session_end", *VALUE_NAMES]]
+def _changes(gap_ms: int, fields: Mapping[str, str], closed_before: int | None):
+    """Goes through rows sorted by key, open sessions first, and yields changes and the sessions left open."""
+    slots = {source: 2 + VALUE_NAMES.index(out) for source, out in fields.items()}
+    names = ["key", "seq", "op", "start_ms", "end_ms", *VALUE_NAMES]
+
+    def fn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        schema = pa.schema([(n, pa.int64() if n in ("seq", "start_ms", "end_ms") else pa.string()) for n in names])
+        frame = lambda rows: pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
+        key, sessions, out = None, [], []
+
+        def left_open() -> list[tuple]:
+            return [(key, None, OPEN, *s) for s in sessions if closed_before is None or s[1] + gap_ms >= closed_before]
+
+        for batch in batches:
+            for k, seq, op, start, end, *values in zip(*(c.to_pylist() for c in batch.columns)):
+                if k != key:
+                    out += left_open()
+                    key, sessions = k, []
+                if op == OPEN:
+                    sessions.append([start, end, *values])
+                else:
+                    out += [(k, *change) for change in apply_event(sessions, seq, start, slots[op], values[0], values[1], gap_ms)]
+                if len(out) >= 10_000:
+                    yield frame(out)
+                    out = []
+        out += left_open()
+        if out:
+            yield frame(out)
 
     return fn
 
@@ -117,10 +128,20 @@ def session_changelog_stream(
         )
         ev = df if ev is None else ev.unionByName(df)
     ev = ev.withWatermark("ts", lateness).dropDuplicatesWithinWatermark(["seq"])
-    ev = ev.select("key", "seq", "ts", F.unix_millis("ts").alias("t_ms"), "source", "correlationId", "field")
-    changes = ev.groupBy("key").applyInPandasWithState(
-        _state_function(gap_ms, dict(ORDER_FIELDS)), OUTPUT_SCHEMA, STATE_SCHEMA, "append",
-        GroupStateTimeout.EventTimeTimeout,
-    )
-    append_to_folder(changes, out, checkpoint)
-    return spark.read.parquet(out)
+    t_ms, none = F.unix_millis("ts"), F.lit(None).cast("string")
+    ev = ev.select("key", "seq", F.col("source").alias("op"), t_ms.alias("start_ms"), t_ms.alias("end_ms"), "correlationId",
+                   F.col("field").alias("someField1"), none.alias("someField2"), none.alias("someField3"))
+    state, late_ms = os.path.join(checkpoint, "sessions"), microseconds(spark, lateness) // 1000
+
+    def write(events: DataFrame, batch: int) -> None:
+        sessions = read_last_batch(spark, state, ROW_SCHEMA, batch)
+        # The session with the latest event is always open.
+        latest = sessions.agg(F.max("end_ms")).first()[0]
+        rows = events.unionByName(sessions).repartition("key").sortWithinPartitions("key", F.col("seq").asc_nulls_first(), "start_ms")
+        rows = materialize(rows.mapInArrow(_changes(gap_ms, dict(ORDER_FIELDS), None if latest is None else latest - late_ms), ROW_SCHEMA))
+        times = [F.timestamp_millis(f"{side}_ms").alias(f"session_{side}") for side in ("start", "end")]
+        write_batch(rows.where(F.col("op") != OPEN).select("key", "seq", "op", *times, *VALUE_NAMES), out, batch)
+        write_batch(rows.where(F.col("op") == OPEN), state, batch)
+
+    run(ev.writeStream.foreachBatch(write).option("checkpointLocation", os.path.join(checkpoint, "query")))
+    return read_batches(spark, out, OUTPUT_SCHEMA)

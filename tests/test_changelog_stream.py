@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import time
 
 import pandas as pd
 
@@ -53,6 +54,15 @@ def test_session_scenario_in_arrival_order():
     assert tables[0] == {(0, 10000): ("0", "0 field1", "0 field2", None), (80000, 80000): ("0", None, None, "0 field3")}
 
 
+def test_a_busy_key_costs_no_scan_of_its_sessions_per_event():
+    n = 40_000
+    sessions, rows = [], [(i, 100_000 * i, "created", "k", "v") for i in range(n)]
+    began = time.process_time()
+    changes = apply_events(sessions, _events(rows), 60_000, FIELDS)
+    assert time.process_time() - began < 15
+    assert [s[0] for s in sessions] == [100_000 * i for i in range(n)] and len(changes) == n
+
+
 def test_stream_run(spark, tmp_path):
     # Three micro-batches: orders, then shipments, then invoices (made-up events).
     batches = {
