@@ -12,6 +12,7 @@ from eventloom.session import fresh_dir, materialize, stored
 from eventloom.sources import event_log as log
 from eventloom.sources.event_tables import table_path
 
+PARTS = 64  # of a key's events
 
 def _events_with_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Usable events of the log and whether their record is ``late`` in its partition."""
@@ -33,13 +34,22 @@ def late_match_backfill(spark: SparkSession, data_dir: str, out_dir: str | None
     return stored(found.withColumnsRenamed(flags).select(*JOIN_RESULT_COLUMNS, *flags.values()), out_dir or fresh_dir(spark, "late-matches"))
 
 
+def _events_of_late_keys(events: DataFrame) -> DataFrame:
+    """All events of the keys that have a late one.
+
+    One key may hold a third of all events, so each key is looked up in ``PARTS`` parts by offset.
+    """
+    keys = events.where("late").select("key").distinct().withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    parts = events.withColumn("_part", F.pmod("offset", F.lit(PARTS)).cast("int"))
+    return parts.join(keys, ["key", "_part"], "left_semi").drop("_part")
+
+
 def late_session_repair(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the deletes and upserts that correct a session table built without the late events.
 
     Only keys with a late event are computed, once with these events and once without.
     """
-    events = _events_with_lateness(spark, data_dir)
-    events = events.join(events.where("late").select("key").distinct(), "key", "left_semi")
+    events = _events_of_late_keys(_events_with_lateness(spark, data_dir))
     names, values = SESSION_COLUMNS[:3], SESSION_COLUMNS[3:]
     right = event_sessions(events).select(*names, F.struct(*values).alias("new"))
     wrong = event_sessions(events.where("not late")).select(*names, F.struct(*values).alias("old"))

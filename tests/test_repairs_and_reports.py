@@ -7,6 +7,7 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from frames import data_root
 from eventloom.operators.nearest import nearest_events
@@ -110,3 +111,18 @@ def test_every_match_lies_in_one_complete_session(spark, d):
     found = reports.join_session_reconciliation(spark, d).collect()
     assert {tuple(r[:3]): tuple(r[3:]) for r in found} == want and len(found) == len(want)
     assert sum(r.matches for r in found) == len(full) > 0
+
+
+def test_events_of_one_busy_key_are_looked_up_in_many_tasks(spark):
+    rows = [("busy", i, i == 5) for i in range(2000)] + [("calm", i, False) for i in range(50)]
+    events = spark.createDataFrame(rows, "key STRING, offset BIGINT, late BOOLEAN")
+    kept = {k: spark.conf.get(k) for k in ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold")}
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = repairs._events_of_late_keys(events).groupBy("key", F.spark_partition_id().alias("task")).count().collect()
+    finally:
+        for k, v in kept.items():
+            spark.conf.set(k, v)
+    assert {r.key for r in found} == {"busy"} and sum(r["count"] for r in found) == 2000
+    assert max(r["count"] for r in found) < 1000
