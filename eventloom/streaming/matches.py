@@ -33,20 +33,25 @@ _FIELDS = ("correlationId", "someField1", "someField2", "someField3")
 
 def publish_batch(
     records: DataFrame, out_dir: str, batch: int, within_us: int = WITHIN_US, lateness_us: int = LATENESS_US,
-    trace: bool = True, final: str = "final", published: str = log.RESULT_TOPIC,
+    trace: bool = True, final: str = "final", published: str = log.RESULT_TOPIC, slowest: bool = False,
 ) -> None:
     """Decode the records of one micro-batch, join them with what came before and write all outputs.
 
     Records more than ``lateness_us`` behind the latest time at smaller offsets of their partition are
-    late. Usable ones go to the table ``late`` and take no part in the join. Without ``trace``, pairs
+    late; with ``slowest``, only those as far behind the partition that came least far in earlier
+    micro-batches. Usable ones go to the table ``late`` and take no part in the join. Without ``trace``, pairs
     aren't written. ``final`` and ``published`` name the folders of the matches and of their log.
     """
     spark, path = records.sparkSession, lambda name: os.path.join(out_dir, name)
     clock = read_batches(spark, path("clock"), CLOCK_SCHEMA, batch).groupBy("topic", "partition").agg(F.max("latest").alias("known"))
     times = records.select(*log.POSITION, F.unix_micros("timestamp").alias("us"))
     write_batch(times.groupBy("topic", "partition").agg(F.max("us").alias("latest")), path("clock"), batch)
-    behind = F.greatest("stream_us", "known") - F.col("us") > lateness_us
-    late = stream_time_before(times, "us").join(clock, ["topic", "partition"], "left").where(behind)
+    if slowest:
+        reached = clock.agg(F.min("known")).first()[0]
+        late = times.where(F.lit(reached).cast("long") - F.col("us") > lateness_us).dropDuplicates(log.POSITION)
+    else:
+        behind = F.greatest("stream_us", "known") - F.col("us") > lateness_us
+        late = stream_time_before(times, "us").join(clock, ["topic", "partition"], "left").where(behind)
     # As a stored table its size is known, so a short list doesn't make Spark send all records to it.
     folder = fresh_dir(spark, "late-positions")
     late = stored(late.select(*log.POSITION, F.lit(True).alias("late")), folder)
