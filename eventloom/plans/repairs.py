@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventloom.operators.deltas import match_columns, new_matches
+from eventloom.operators.intervals import default_chunk, with_group_start
 from eventloom.operators.joins import interval_join
 from eventloom.operators.log_checks import late_records
 from eventloom.plans.log_jobs import GAP_US, JOIN_RESULT_COLUMNS, LATENESS_US, SESSION_COLUMNS, event_sessions
@@ -18,14 +19,6 @@ from eventloom.sources.event_tables import table_path
 
 PARTS = 64  # of a key's events
 
-def _events_with_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Usable events of the log and whether their record is ``late`` in its partition."""
-    path = table_path(data_dir, "event_log")
-    late = late_records(log.read_event_log(spark, path, dedupe=False), LATENESS_US).select(*log.POSITION, F.lit(True).alias("late"))
-    events = log.usable(log.decode_log(log.read_event_log(spark, path)))
-    return materialize(events.join(late, log.POSITION, "left").withColumn("late", F.coalesce("late", F.lit(False))))
-
-
 def _events_near_late(spark: SparkSession, data_dir: str, near: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
     """Usable events that late records may concern and whether their record is ``late`` in its partition.
 
@@ -53,6 +46,19 @@ def _in_reach_of_matches(records: DataFrame, late: DataFrame) -> DataFrame:
     return interval_join(records, late, [("key", "late_key")], "us", "late_us", 2 * GAP_US, 4 * GAP_US, how="left_semi")
 
 
+def _in_late_sessions(records: DataFrame, late: DataFrame) -> DataFrame:
+    """Records that may share a session with a late one: all of a key's records with no longer gap between them.
+
+    Records that can't be decoded count as well here, so a session may be taken with others but is never cut.
+    """
+    # One key may hold a third of all records. They are spread by time, in the chunks that the search for gaps uses.
+    chunk = F.floor(F.col("us") / F.lit(default_chunk(GAP_US)))
+    records = records.join(late.select("key").distinct(), "key", "left_semi").repartition("key", chunk)
+    runs = materialize(with_group_start(records, ["key"], "us", "us", GAP_US))
+    late_runs = runs.join(late.select("key", "us"), ["key", "us"], "left_semi").select("key", "group_start").distinct()
+    return runs.join(late_runs, ["key", "group_start"], "left_semi")
+
+
 def late_match_backfill(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write every order match that involves a late record, ready to be published after the others.
 
@@ -78,9 +84,9 @@ def _events_of_late_keys(events: DataFrame) -> DataFrame:
 def late_session_repair(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the deletes and upserts that correct a session table built without the late events.
 
-    Only keys with a late event are computed, once with these events and once without.
+    Only sessions with a late event are computed, once with these events and once without.
     """
-    events = _events_of_late_keys(_events_with_lateness(spark, data_dir))
+    events = _events_of_late_keys(_events_near_late(spark, data_dir, _in_late_sessions))
     names, values = SESSION_COLUMNS[:3], SESSION_COLUMNS[3:]
     right = event_sessions(events).select(*names, F.struct(*values).alias("new"))
     wrong = event_sessions(events.where("not late")).select(*names, F.struct(*values).alias("old"))

@@ -59,6 +59,20 @@ def test_late_matches_come_from_records_near_late_ones(spark, d, late, monkeypat
     assert events == {"ends": 3, "apart": 2, "": 3, "all late": 3, "bad": 2}
 
 
+def test_only_sessions_with_late_events_are_computed_again(spark, d, late, monkeypatch):
+    events = log_jobs.usable_events(spark, d)
+    rows = [r for r in events.collect() if (r.topic, r.partition, r.offset) not in late]
+    wrong = log_jobs.event_sessions(spark.createDataFrame(rows, events.schema)).collect()
+    right = {tuple(r[:3]): tuple(r[3:]) for r in log_jobs.event_sessions(events).collect()}
+    given, event_sessions = [], repairs.event_sessions
+    monkeypatch.setattr(repairs, "event_sessions", lambda events: given.append(events) or event_sessions(events))
+    found = Counter(map(tuple, repairs.late_session_repair(spark, d).collect()))
+    wrong = {tuple(r[:3]): tuple(r[3:]) for r in wrong}
+    want = [(*k, "upsert", *v) for k, v in right.items() if wrong.get(k) != v] + [(*k, "delete", *[None] * 4) for k in wrong if k not in right]
+    assert found == Counter(want) and {r[3] for r in found} == {"upsert", "delete"}
+    assert Counter(r.key for r in given[0].collect()) == {"ends": 3, "apart": 1, "": 3, "all late": 3}
+
+
 def test_lateness_sends_each_record_once(spark, d):
     """Chunks of a partition are summed up before anything is sent."""
     records = spark.read.parquet(os.path.join(d, "event_log.parquet"))
