@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventloom.plans import log_jobs, matches
-from eventloom.session import fresh_dir, stored
+from eventloom.session import fresh_dir, materialize, stored
 from eventloom.sources import event_log as log
 from eventloom.sources.event_tables import dedupe_seq, read_table
 from eventloom.sources.publish import LOG_COLUMNS, append_to_log, publish_events, publish_results, result_records, write_log
@@ -84,7 +84,8 @@ def results_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def _decoded_results(published: DataFrame) -> DataFrame:
     """Records of the result topic with their fields. A record that can't be decoded fails the job."""
-    decoded = log.decode_log(published, {log.RESULT_TOPIC: log.RESULT_SCHEMA})
+    # Stored before the check, as Spark would decode each record twice: once to check it, once for its fields.
+    decoded = materialize(log.decode_log(published, {log.RESULT_TOPIC: log.RESULT_SCHEMA}).drop("value"))
     error = F.raise_error(F.concat(F.lit("undecodable result record: "), F.col("reason"))).cast("boolean")
     return decoded.where(F.when(F.col("reason").isNull(), F.lit(True)).otherwise(error))
 

@@ -52,6 +52,18 @@ def test_results_published_at_once_have_positions(spark, tmp_path):
     assert log.read_event_log(spark, str(tmp_path / "log"), [log.RESULT_TOPIC]).count() == 5
 
 
+def test_a_topic_read_back_is_decoded_once(spark, tmp_path):
+    path = str(tmp_path / "log")
+    append_to_log(result_records(results(spark, [("a", "v"), ("a", "v"), (None, None), ("", "")])), path, 0)
+    published = log.read_event_log(spark, path, [log.RESULT_TOPIC])
+    found = publishing._decoded_results(published)
+    assert "from_json" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert Counter((r.key, r.correlationId, r.someField1) for r in found.collect()) == {("a", "c", "v"): 2, (None, "c", None): 1, ("", "c", ""): 1}
+    broken = published.withColumn("value", F.lit("{").cast("binary"))  # on purpose
+    with pytest.raises(Exception, match="undecodable result record: not_json"):
+        publishing._decoded_results(broken).count()
+
+
 def test_appended_runs_hold_all_matches(spark, d):
     columns = ["key", "ts", "correlationId", "someField1", "someField2", "someField3"]
     found = publishing.append_results_log(spark, d)
